@@ -83,7 +83,7 @@ def write_validated(classified: DataFrame, path: str) -> tuple[str, str]:
         "*",
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined")).alias("outcome"),
     )
-    out.write.mode("overwrite").partitionBy("outcome", "report_date").parquet(path)
+    out.hint("rebalance", "outcome", "report_date").write.mode("overwrite").partitionBy("outcome", "report_date").parquet(path)
     return f"{path}/outcome=accepted", f"{path}/outcome=quarantined"
 
 

@@ -4,7 +4,9 @@ The table is Parquet partitioned by report date.  A merge only touches the
 dates present in the incoming rows: it reads those stored partitions, keeps
 the latest version per key (``max(struct)``, aggregated map-side), cuts the
 lineage with a reliable checkpoint and replaces just those partitions
-(dynamic partition overwrite).  Re-merging the same rows changes nothing,
+(dynamic partition overwrite).  Rows are rebalanced on the date before
+writing, so adaptive execution splits large dates and packs small ones
+into files of the advisory size.  Re-merging the same rows changes nothing,
 so a retried micro-batch is harmless.
 """
 
@@ -92,7 +94,8 @@ class LatestVersionTable:
         else:
             merged = batch
         (
-            merged.write.mode("overwrite")
+            merged.hint("rebalance", self.partition)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition)
             .parquet(self.path)

@@ -53,7 +53,8 @@ class FeedStreamTables:
     def refresh_country(self, dates: list[_dt.date]) -> None:
         totals = reports.sum_by(self._clean(dates), ["country", "date"], reports.COUNTS)
         (
-            totals.write.mode("overwrite")
+            totals.hint("rebalance", "date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(self.country_totals)
@@ -79,7 +80,8 @@ class FeedStreamTables:
             *[F.sum(c).alias(c) for c in reports.COUNTS], F.count(F.lit(1)).alias("regions")
         )
         (
-            totals.write.mode("overwrite")
+            totals.hint("rebalance", "date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(self.global_totals)
