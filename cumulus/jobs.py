@@ -338,3 +338,28 @@ def country_daily_stream(spark: SparkSession, d: str) -> DataFrame:
 def global_totals_stream(spark: SparkSession, d: str) -> DataFrame:
     """Stream the feed and keep global daily totals current; return them."""
     return _stream(spark, d, ("latest", "global_totals")).read_global_totals()
+
+
+# ------------------------------------------------------------ sketches, forecast, suite
+
+
+def approx_affected_regions(spark: SparkSession, d: str) -> DataFrame:
+    return reports.approx_affected_regions(_clean(spark, d))
+
+
+def approx_increase_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    return reports.approx_increase_quantiles(reports.province_daily(_clean(spark, d)))
+
+
+def new_case_forecast(spark: SparkSession, d: str) -> DataFrame:
+    from cumulus.plans.forecast import new_case_forecast as forecast
+
+    return forecast(_daily(spark, d))
+
+
+def report_suite_build(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write every report dataset; return their row counts."""
+    from cumulus.plans.suite import build_report_suite
+
+    out_dir = out_dir or run_folder(spark, "report_suite")
+    return build_report_suite(spark, table_path(d, "case_feed"), table_path(d, "population"), out_dir)

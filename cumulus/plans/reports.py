@@ -474,3 +474,25 @@ def feed_summary(clean: DataFrame) -> DataFrame:
         F.sum("conf").alias("confirmed_latest"),
         F.sum("dead").alias("deaths_latest"),
     )
+
+
+# ------------------------------------------------------------ sketches
+
+INCREASE_QUANTILES = [0.5, 0.9, 0.99, 0.999]
+
+
+def approx_affected_regions(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per date, an estimate of the regions with confirmed cases (HLL++)."""
+    from cumulus.operators.sketches import approx_distinct_where
+
+    region = F.struct("country", "province")
+    return clean.groupBy("date").agg(
+        approx_distinct_where(region, F.col("confirmed") > 0, rsd).alias("approx_regions")
+    )
+
+
+def approx_increase_quantiles(province_daily_df: DataFrame) -> DataFrame:
+    """Approximate quantiles of region-level daily increases in confirmed."""
+    from cumulus.operators.sketches import approx_quantiles
+
+    return approx_quantiles(province_daily_df, "new_confirmed", INCREASE_QUANTILES)

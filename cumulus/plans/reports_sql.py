@@ -389,3 +389,35 @@ POPULATION_PROFILE = f"""SELECT country, population,
   try_cast(regexp_extract(trim(urban_pop, {_quote(WHITE_SPACE)}), '^([+-]?(\\d+(\\.\\d*)?|\\.\\d+)) %$', 1) AS DOUBLE) AS urban_pop_pct,
   try_cast(regexp_extract(trim(world_share, {_quote(WHITE_SPACE)}), '^([+-]?(\\d+(\\.\\d*)?|\\.\\d+)) %$', 1) AS DOUBLE) AS world_share_pct
 FROM population"""
+
+_SUITE_SQL = {
+    "clean_cases": CLEAN_CASES,
+    "ship_cases": SHIP_CASES,
+    "ship_latest": SHIP_LATEST,
+    "country_daily": COUNTRY_DAILY,
+    "day_wise": DAY_WISE,
+    "country_snapshot": COUNTRY_SNAPSHOT,
+    "country_per_capita": COUNTRY_PER_CAPITA,
+    "weekly_change": WEEKLY_CHANGE,
+    "country_wise": COUNTRY_WISE,
+    "cases_over_time": CASES_OVER_TIME,
+    "latest_composition": LATEST_COMPOSITION,
+    "leaderboards": LEADERBOARDS,
+    "deaths_vs_confirmed": DEATHS_VS_CONFIRMED,
+    "country_series": COUNTRY_SERIES,
+    "province_latest": PROVINCE_LATEST,
+    "region_hierarchy": REGION_HIERARCHY,
+    "new_case_days": NEW_CASE_DAYS,
+    "active_matrix": "WITH " + DAILY_CTE + " SELECT DISTINCT country FROM daily",
+    "epidemic_span": EPIDEMIC_SPAN,
+    "country_increments": COUNTRY_INCREMENTS,
+    "calendar_new_cases": CALENDAR_NEW_CASES,
+    "calendar_new_countries": CALENDAR_NEW_COUNTRIES,
+    "epidemic_comparison": EPIDEMIC_COMPARISON,
+    "epidemic_comparison_long": EPIDEMIC_COMPARISON_LONG,
+}
+
+# Row count of every dataset the whole report job writes.
+REPORT_SUITE_BUILD = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in _SUITE_SQL.items()
+)

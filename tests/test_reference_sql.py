@@ -66,6 +66,7 @@ CASES = {
     "feed_upsert_stream": (jobs.feed_upsert_stream, Q.FEED_UPSERT_LATEST),
     "country_daily_stream": (jobs.country_daily_stream, Q.COUNTRY_DAILY_FROM_LATEST),
     "global_totals_stream": (jobs.global_totals_stream, Q.GLOBAL_TOTALS_FROM_LATEST),
+    "report_suite_build": (jobs.report_suite_build, R.REPORT_SUITE_BUILD),
 }
 
 
