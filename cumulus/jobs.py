@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cumulus.operators.timeseries import latest_date
 from cumulus.plans import exports, feed_quality, reports
 from cumulus.sources.readers import (
     parsed_cases,
@@ -51,9 +52,13 @@ def _per_capita(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _scorecard(spark: SparkSession, d: str) -> DataFrame:
-    daily = _daily(spark, d)
-    per_capita = reports.country_per_capita(reports.country_snapshot(daily), _population(spark, d))
-    return reports.country_wise(per_capita, reports.weekly_change(daily))
+    # The panel's greatest date equals the cleaned feed's, which a scan finds
+    # without the panel's shuffle; one scalar subquery serves both sides.
+    clean = _clean(spark, d)
+    daily = reports.country_daily(clean)
+    last = latest_date(clean, "date")
+    per_capita = reports.country_per_capita(reports.country_snapshot(daily, last), _population(spark, d))
+    return reports.country_wise(per_capita, reports.weekly_change(daily, at=last))
 
 
 def _latest(spark: SparkSession, d: str) -> DataFrame:

@@ -130,9 +130,9 @@ def day_wise(daily: DataFrame) -> DataFrame:
     return g.select("date", *COUNTS, "new_cases", *rates(g), "n_countries")
 
 
-def country_snapshot(daily: DataFrame) -> DataFrame:
-    """Each country's row at the table's greatest date, with rates."""
-    snap = latest_snapshot(daily, "date")
+def country_snapshot(daily: DataFrame, at: Column | None = None) -> DataFrame:
+    """Each country's row at the table's greatest date (or ``at``), with rates."""
+    snap = latest_snapshot(daily, "date") if at is None else daily.filter(F.col("date") == at)
     return snap.select("country", *COUNTS, "new_cases", *rates(snap))
 
 
@@ -150,9 +150,10 @@ def country_per_capita(snapshot: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
-def weekly_change(daily: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Change in confirmed between exactly L - days and L (the greatest date)."""
-    pc = period_change(daily, ["country"], "date", "confirmed", days)
+def weekly_change(daily: DataFrame, days: int = LOOKBACK_DAYS, at: Column | None = None) -> DataFrame:
+    """Change in confirmed between exactly L - days and L (the greatest date,
+    or ``at``)."""
+    pc = period_change(daily, ["country"], "date", "confirmed", days, at=at)
     change = F.col("confirmed_now") - F.col("confirmed_before")
     return pc.select(
         "country",
