@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cumulus.llm.bpe import encode_documents, token_digests
 from cumulus.llm.extraction import extract_pages
 from cumulus.llm.fingerprints import compare_with_edits
+from cumulus.llm.language_model import score_texts
 from cumulus.llm.near_duplicates import near_duplicate_classes
+from cumulus.llm.neighbours import nearest_neighbours
 from cumulus.llm.packing import pack_documents
 from cumulus.llm.quality import score_quality
 from cumulus.llm.toxicity import score_toxicity
@@ -71,6 +73,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
 
 
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    found = nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.coalesce(F.col("vec_id") % 20 == 0, F.lit(False)))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; return digests of the ids and of the bytes."""
     return token_digests(encode_documents(_table(spark, tables_dir, "documents"), rank_file()))
@@ -84,3 +92,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"), rank_file())
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document; a seventh is held out of the learning."""
+    scored = score_texts(_table(spark, tables_dir, "documents"), rank_file(), ~held_out(7, 2))
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), *scored.columns[2:])
