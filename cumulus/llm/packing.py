@@ -80,7 +80,7 @@ def tokenize_pieces(
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
-    """All ways in which two or three present lengths fill a sequence exactly.
+    """Ways in which a length over half a sequence is filled up exactly by one or two others.
 
     ``histogram[n]`` counts the pieces of length ``n``; its last entry is the
     capacity.  Each row holds three lengths in falling order, 0 for none.
@@ -90,7 +90,7 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
     a, b = np.meshgrid(present, np.append(0, present), indexing="ij")
     a, b = a.ravel(), b.ravel()
     c = capacity - a - b
-    held = (a >= c) & (c >= b) & (c > 0)
+    held = (2 * a > capacity) & (c >= b) & (c > 0)
     a, b, c = a[held], b[held], c[held]
     held = histogram[c] > 0
     patterns = np.stack([a[held], c[held], b[held]], axis=1)
