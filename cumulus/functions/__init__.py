@@ -4,16 +4,13 @@ from cumulus.functions.dates import (
     calendar_week,
     calendar_weekday,
     calendar_year,
-    days_between,
     parse_report_date,
-    shift_days,
     utc_date,
 )
 from cumulus.functions.numeric import (
     change,
     clamp_min,
     log10_positive,
-    null_where,
     rate,
     round_half_even,
     to_long,
@@ -33,18 +30,15 @@ __all__ = [
     "calendar_year",
     "change",
     "clamp_min",
-    "days_between",
     "log10_positive",
     "matches_any",
     "normalize_name",
-    "null_where",
     "parse_decimal_text",
     "parse_integer_text",
     "parse_percent_text",
     "parse_report_date",
     "rate",
     "round_half_even",
-    "shift_days",
     "strip_space",
     "to_long",
     "utc_date",

@@ -47,16 +47,6 @@ def parse_report_date(text: Column | str) -> Column:
     )
 
 
-def shift_days(date: Column | str, days: int | Column) -> Column:
-    """``date`` moved by ``days`` (negative moves back)."""
-    return F.date_add(_col(date), days if isinstance(days, Column) else F.lit(days))
-
-
-def days_between(end: Column | str, start: Column | str) -> Column:
-    """Whole days from ``start`` to ``end`` as ``bigint``."""
-    return F.datediff(_col(end), _col(start)).cast("long")
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))

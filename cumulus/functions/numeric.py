@@ -57,11 +57,6 @@ def clamp_min(c: Column | str, lo: int | float = 0) -> Column:
     return F.when(x < lo, F.lit(lo)).otherwise(x)
 
 
-def null_where(c: Column | str, mask: Column) -> Column:
-    """Null where ``mask`` holds, else the value."""
-    return F.when(~mask, _col(c))
-
-
 def log10_positive(c: Column | str) -> Column:
     """Base-10 logarithm for values above 0, else null."""
     x = _col(c)

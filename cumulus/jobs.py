@@ -10,8 +10,9 @@ folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cumulus.operators.timeseries import latest_date
+from cumulus.functions.dates import parse_report_date
 from cumulus.plans import exports, feed_quality, reports
 from cumulus.sources.readers import (
     parsed_cases,
@@ -20,7 +21,8 @@ from cumulus.sources.readers import (
     read_population,
     read_population_table,
 )
-from cumulus.sources.storage import run_folder
+from cumulus.sources.schemas import CASE_FEED_SCHEMA
+from cumulus.sources.storage import read_or_empty, run_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -52,13 +54,7 @@ def _per_capita(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _scorecard(spark: SparkSession, d: str) -> DataFrame:
-    # The panel's greatest date equals the cleaned feed's, which a scan finds
-    # without the panel's shuffle; one scalar subquery serves both sides.
-    clean = _clean(spark, d)
-    daily = reports.country_daily(clean)
-    last = latest_date(clean, "date")
-    per_capita = reports.country_per_capita(reports.country_snapshot(daily, last), _population(spark, d))
-    return reports.country_wise(per_capita, reports.weekly_change(daily, at=last))
+    return reports.scorecard(_daily(spark, d), _population(spark, d))
 
 
 def _latest(spark: SparkSession, d: str) -> DataFrame:
@@ -179,6 +175,15 @@ def epidemic_span(spark: SparkSession, d: str) -> DataFrame:
     return reports.epidemic_span(_clean(spark, d))
 
 
+def country_recovery_lag(spark: SparkSession, d: str) -> DataFrame:
+    return reports.country_recovery_lag(_clean(spark, d))
+
+
+def region_rollup_by_who_region(spark: SparkSession, d: str) -> DataFrame:
+    feed = _feed(spark, d)
+    return reports.who_region_daily(feed.withColumn("date", parse_report_date("date")))
+
+
 def country_increments(spark: SparkSession, d: str) -> DataFrame:
     return reports.country_increments(_clean(spark, d))
 
@@ -239,8 +244,8 @@ def feed_quarantine(spark: SparkSession, d: str, out_dir: str | None = None) ->
     date, failed rows to a quarantine table; returns the quarantine table."""
     out_dir = out_dir or run_folder(spark, "feed_validation")
     _, quarantined = feed_quality.write_validated(feed_quality.classify_feed(_feed(spark, d)), out_dir)
-    table = spark.read.parquet(quarantined)
-    return table.select(
+    schema = StructType([*CASE_FEED_SCHEMA.fields, StructField("reason", StringType())])
+    return read_or_empty(spark, quarantined, schema).select(
         "province", "country", "date", "confirmed", "deaths", "recovered", "batch_id", "loaded_at", "reason"
     )
 
@@ -298,17 +303,17 @@ def country_name_variants(spark: SparkSession, d: str) -> DataFrame:
 
 
 def feed_status_long(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
-    """Status per date over the whole feed; also exported as JSON Lines."""
-    status = exports.feed_status_long(_raw(spark, d))
-    exports.export_status(status, out_dir or run_folder(spark, "feed_status_long"))
-    return status
+    """Status per date over the whole feed, exported as JSON Lines and read back."""
+    out_dir = out_dir or run_folder(spark, "feed_status_long")
+    exports.export_status(exports.feed_status_long(_raw(spark, d)), out_dir)
+    return exports.read_status_records(spark, out_dir)
 
 
 def feed_daily_totals(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
-    """Daily totals over the whole feed; also exported as JSON Lines."""
-    totals = exports.feed_daily_totals(_raw(spark, d))
-    exports.export_daily_totals(totals, out_dir or run_folder(spark, "feed_daily_totals"))
-    return totals
+    """Daily totals over the whole feed, exported as JSON Lines and read back."""
+    out_dir = out_dir or run_folder(spark, "feed_daily_totals")
+    exports.export_daily_totals(exports.feed_daily_totals(_raw(spark, d)), out_dir)
+    return exports.read_daily_total_records(spark, out_dir)
 
 
 def chart_records_roundtrip(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
@@ -325,7 +330,8 @@ def _stream(spark: SparkSession, d: str, outputs):
     from cumulus.streaming.feed_stream import FeedStreamTables, run_feed_stream
 
     root = run_folder(spark, "feed_stream")
-    query = run_feed_stream(spark, d, root, outputs, file_glob="case_feed.parquet")
+    # As a glob, the path serves a table that is one file and one that is a folder.
+    query = run_feed_stream(spark, f"{d.rstrip('/')}/case_feed.parque[t]", root, outputs)
     query.awaitTermination()
     return FeedStreamTables(spark, root)
 

@@ -15,32 +15,11 @@ def sum_by(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataF
     return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def count_distinct_where(entity: Column | str, pred: Column) -> Column:
-    """Exact number of distinct ``entity`` values on rows where ``pred`` holds."""
-    e = F.col(entity) if isinstance(entity, str) else entity
-    return F.count_distinct(F.when(pred, e))
-
-
-def first_date_where(date: str, pred: Column) -> Column:
-    """Earliest ``date`` among rows where ``pred`` holds."""
-    return F.min(F.when(pred, F.col(date)))
-
-
-def last_date_where(date: str, pred: Column) -> Column:
-    """Latest ``date`` among rows where ``pred`` holds."""
-    return F.max(F.when(pred, F.col(date)))
-
-
 def totals(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
     """Whole-table aggregates as a one-row frame (never collected)."""
     return df.agg(*aggs)
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """The distinct values of one column."""
-    return df.select(column).distinct()
-
-
 def hierarchy_totals(df: DataFrame, path: Sequence[str], measures: Sequence[str], level: str = "level") -> DataFrame:
     """Subtotals along a hierarchy (e.g. country -> province).
 

@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def split_by(df: DataFrame, pred: Column) -> tuple[DataFrame, DataFrame]:
-    """Rows where ``pred`` holds, and the rest (``pred`` must never be null)."""
-    return df.filter(pred), df.filter(~pred)
-
-
-def canonicalize(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
-    """Replace whole values of ``column`` by their canonical spelling."""
-    return df.withColumn(column, replace_values(F.col(column), mapping))
-
-
 def replace_values(c: Column, mapping: Mapping[str, str]) -> Column:
     """``c`` with whole values replaced through ``mapping``; others unchanged."""
     out = c
@@ -26,23 +16,11 @@ def replace_values(c: Column, mapping: Mapping[str, str]) -> Column:
     return out
 
 
-def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace nulls column by column (``{'province': '', 'deaths': 0}``)."""
-    return df.select(
-        *[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c) for c in df.columns]
-    )
-
-
 def active_count(confirmed: str = "confirmed", deaths: str = "deaths", recovered: str = "recovered") -> Column:
     """``confirmed - deaths - recovered``, 0 when any is null; may be negative."""
     return F.coalesce(F.col(confirmed) - F.col(deaths) - F.col(recovered), F.lit(0).cast("long"))
 
 
-def with_active(df: DataFrame, name: str = "active") -> DataFrame:
-    """Add the active count, derived before any null is filled."""
-    return df.withColumn(name, active_count())
-
-
 def apply_overrides(df: DataFrame, overrides: Mapping[str, int], key: str, column: str) -> DataFrame:
     """Overwrite ``column`` for the listed keys, whether or not it was null.
 
@@ -53,13 +31,3 @@ def apply_overrides(df: DataFrame, overrides: Mapping[str, int], key: str, colum
     lit_map = F.create_map(*[x for k, v in overrides.items() for x in (F.lit(k), F.lit(v))])
     value = F.coalesce(F.try_element_at(lit_map, F.col(key)).cast(df.schema[column].dataType), F.col(column))
     return df.withColumn(column, value)
-
-
-def first_columns(df: DataFrame, n: int) -> DataFrame:
-    """Keep the first ``n`` columns (names with dots or spaces are quoted)."""
-    return df.select(*[F.col(f"`{c}`") for c in df.columns[:n]])
-
-
-def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Rename all columns by position."""
-    return df.toDF(*names)

@@ -1,42 +1,15 @@
-"""Lookups against dimension tables.
-
-A dimension is broadcast only after its size has been checked: the row
-count is measured with a bounded ``limit(n + 1).count()``, and a dimension
-above the bound is joined with an ordinary shuffle join instead.
-"""
+"""Lookups against dimension tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension (rows) that is broadcast to every executor.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
 
-def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
 
-
-def enrich(
-    df: DataFrame,
-    dim: DataFrame,
-    key: str | Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def enrich(df: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``dim`` onto ``df`` by key; unmatched rows get nulls (left join).
 
-    The dimension is broadcast when its checked size allows, otherwise the
-    join shuffles both sides on the key.
+    Spark broadcasts the dimension when its size in bytes allows.
     """
-    side = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim
-    return df.join(side, key, how)
-
-
-def attach_by_key(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Attach per-key values computed elsewhere (an inner equi-join on the key)."""
-    return left.join(right, key, "inner")
+    return df.join(dim, key, how)

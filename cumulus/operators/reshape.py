@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most columns a matrix may get.
-MAX_MATRIX_COLUMNS = 10_000
-
 
 def to_long_form(
     df: DataFrame,
@@ -35,31 +31,3 @@ def to_long_form(
         cols.append(c.alias(label))
     wide = df.select(*ids, *cols)
     return wide.unpivot(list(ids), [F.col(f"`{label}`") for label in labels.values()], variable, value)
-
-
-def stack_long(df: DataFrame, ids: Sequence[str], values: Mapping[str, str], variable: str, value: str) -> DataFrame:
-    """The same melt written with SQL ``stack`` (values must share a type)."""
-    args = ", ".join(f"'{label}', `{col}`" for col, label in values.items())
-    return df.selectExpr(*[f"`{i}`" for i in ids], f"stack({len(values)}, {args}) as (`{variable}`, `{value}`)")
-
-
-def matrix_labels(values: Sequence) -> list[str]:
-    return [v.isoformat() if isinstance(v, _dt.date) else str(v) for v in values]
-
-
-def to_matrix(df: DataFrame, row: str, column: str, value: str, columns: Sequence) -> DataFrame:
-    """Lay (row, column, value) out as one row per ``row`` and one column per
-    listed ``columns`` value; cells without a row are null.
-
-    ``columns`` must be given (bounded): ``pivot`` then needs no extra job.
-    """
-    columns = list(columns)
-    if len(columns) > MAX_MATRIX_COLUMNS:
-        raise ValueError(f"matrix would have {len(columns)} columns, more than {MAX_MATRIX_COLUMNS}")
-    wide = df.groupBy(row).pivot(column, columns).agg(F.sum(value))
-    return wide.toDF(row, *matrix_labels(columns))
-
-
-def with_benchmarks(df: DataFrame, literals: DataFrame) -> DataFrame:
-    """Computed rows followed by literal rows, matched by column name."""
-    return df.unionByName(literals)

@@ -51,11 +51,6 @@ def increments(
     return df.select("*", *cols)
 
 
-def is_first(keys: Sequence[str], order: str) -> Column:
-    """True on each entity's first row by ``order``."""
-    return F.row_number().over(_window(keys, order)) == 1
-
-
 def _date_lit(d) -> Column:
     if isinstance(d, Column):
         return d
@@ -74,11 +69,6 @@ def latest_snapshot(df: DataFrame, date: str = "date") -> DataFrame:
     return df.filter(F.col(date) == latest_date(df, date))
 
 
-def snapshot_before(df: DataFrame, date: str = "date", days: int = 7) -> DataFrame:
-    """Rows exactly ``days`` days before the table's greatest date."""
-    return df.filter(F.col(date) == F.date_sub(latest_date(df, date), days))
-
-
 def period_change(
     df: DataFrame,
     keys: Sequence[str],

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.functions.dates import _safe_date, days_between, parse_report_date, utc_date
+from cumulus.functions.dates import _safe_date, parse_report_date, utc_date
 from cumulus.functions.text import normalize_name, parse_decimal_text, parse_integer_text, parse_percent_text
-from cumulus.operators.aggregation import latest_by, sum_by
+from cumulus.operators.aggregation import sum_by
 from cumulus.operators.timeseries import latest_date
 
 FEED_KEY = ["province", "country", "date"]
@@ -66,12 +66,6 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     return feed.select("*", parsed.alias("report_date"), quarantine_reason(parsed).alias("reason"))
 
 
-def quarantined_rows(classified: DataFrame) -> DataFrame:
-    """The rows that failed validation, as read, with their reason."""
-    cols = ["province", "country", "date", "confirmed", "deaths", "recovered", "batch_id", "loaded_at", "reason"]
-    return classified.filter(F.col("reason").isNotNull()).select(*cols)
-
-
 def write_validated(classified: DataFrame, path: str) -> tuple[str, str]:
     """Write accepted and quarantined rows in one pass over the feed.
 
@@ -96,16 +90,6 @@ def valid_feed_rows(feed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("country").isNotNull() & F.col("date").isNotNull())
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per (province, country, date): the latest version.
-
-    Greatest loaded_at, then batch_id, then confirmed, deaths, recovered with
-    null lowest.  Exact repeats collapse.  The key's null province is a
-    value of its own.
-    """
-    return latest_by(rows, FEED_KEY, VERSION_ORDER, LATEST_COLUMNS)
-
-
 def revision_changes(feed: DataFrame) -> DataFrame:
     """Region reports sent again with different counts: first and last values.
 
@@ -281,16 +265,13 @@ def delivery_reconciliation(batches: DataFrame, feed: DataFrame) -> DataFrame:
 __all__ = [
     "classify_feed",
     "country_name_variants",
-    "days_between",
     "delivery_reconciliation",
     "downward_corrections",
     "duplicate_rows_audit",
     "late_arrivals",
-    "latest_versions",
     "parse_report_dates",
     "population_profile",
     "publisher_timeliness",
-    "quarantined_rows",
     "reporting_coverage",
     "reporting_gaps",
     "revision_changes",

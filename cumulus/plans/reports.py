@@ -13,7 +13,6 @@ Dependencies::
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,7 +26,7 @@ from cumulus.operators.aggregation import hierarchy_totals, sum_by
 from cumulus.operators.cleaning import active_count, apply_overrides, replace_values
 from cumulus.operators.lookup import enrich
 from cumulus.operators.ranking import top_k, top_k_per_group
-from cumulus.operators.reshape import to_long_form, to_matrix
+from cumulus.operators.reshape import to_long_form
 from cumulus.operators.timeseries import (
     activity_span,
     as_of,
@@ -72,20 +71,22 @@ def rates(df: DataFrame) -> list[Column]:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_cases(raw: DataFrame) -> DataFrame:
+def clean_cases(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Non-ship rows with a country and a date, cleaned.
 
     Active is derived before nulls are filled (a null count makes it 0), the
     China alias is applied to whole values, a null province becomes '' and
-    null counts become 0.  Repeated rows all stay.
+    null counts become 0.  Repeated rows all stay.  Columns listed in ``keep``
+    stay as they are, after the others.
     """
-    keep = ~is_ship() & F.col("country").isNotNull() & F.col("date").isNotNull()
-    return raw.filter(keep).select(
+    held = ~is_ship() & F.col("country").isNotNull() & F.col("date").isNotNull()
+    return raw.filter(held).select(
         F.coalesce(F.col("province"), F.lit("")).alias("province"),
         replace_values(F.col("country"), COUNTRY_ALIASES).alias("country"),
         "date",
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("confirmed", "deaths", "recovered")],
         active_count().alias("active"),
+        *keep,
     )
 
 
@@ -136,8 +137,11 @@ def country_snapshot(daily: DataFrame, at: Column | None = None) -> DataFrame:
     return snap.select("country", *COUNTS, "new_cases", *rates(snap))
 
 
-def country_per_capita(snapshot: DataFrame, population: DataFrame) -> DataFrame:
-    """The snapshot with population (lookup, then overrides) and cases per million."""
+def country_per_capita(snapshot: DataFrame, population: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The snapshot with population (lookup, then overrides) and cases per million.
+
+    Columns listed in ``keep`` stay, after the others.
+    """
     joined = enrich(snapshot, population.select("country", "population"), "country", "left")
     joined = apply_overrides(joined, POPULATION_OVERRIDES, "country", "population")
     return joined.select(
@@ -147,6 +151,7 @@ def country_per_capita(snapshot: DataFrame, population: DataFrame) -> DataFrame:
         *RATE_COLUMNS,
         "population",
         rate("confirmed", "population", per=1_000_000, digits=0, zero_over_zero=None).alias("cases_per_million"),
+        *keep,
     )
 
 
@@ -168,6 +173,25 @@ def country_wise(per_capita: DataFrame, weekly: DataFrame) -> DataFrame:
     return per_capita.join(weekly, "country", "inner")
 
 
+def scorecard(daily: DataFrame, population: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The full scorecard from one pass over the panel.
+
+    Equals :func:`country_wise` of the snapshot and the weekly change.  Each
+    country's last row carries its value of ``days`` days before; the rows at
+    the greatest date of all countries stay.
+    """
+    before, present = value_days_before(["country"], "date", "confirmed", days)
+    rows = daily.select("country", "date", *COUNTS, "new_cases", before.alias("confirmed_last_week"), present.alias("present"))
+    last = rows.groupBy("country").agg(F.max_by(F.struct(*rows.columns[1:]), "date").alias("last")).select("country", "last.*")
+    # One row a country is left, so a single window over all of them is small.
+    latest = last.withColumn("latest", F.max("date").over(Window.partitionBy())).filter((F.col("date") == F.col("latest")) & F.col("present"))
+    snapshot = latest.select("country", *COUNTS, "new_cases", *rates(latest), "confirmed_last_week")
+    change = F.col("confirmed") - F.col("confirmed_last_week")
+    return country_per_capita(snapshot, population, ["confirmed_last_week"]).select(
+        "*", change.alias("week_change"), rate(change, "confirmed_last_week", zero_over_zero=None).alias("week_pct_increase")
+    )
+
+
 def missing_population(per_capita: DataFrame, clean: DataFrame) -> DataFrame:
     """Snapshot countries without a population, with their number of reports."""
     missing = per_capita.filter(F.col("population").isNull()).select("country")
@@ -300,31 +324,39 @@ def new_case_days(daily: DataFrame) -> DataFrame:
     return daily.filter(F.col("new_cases") > 0).select("country", "date", "new_cases")
 
 
-def panel_dates(daily: DataFrame) -> list[_dt.date]:
-    """The distinct dates of a panel, ascending.
+def active_grid(daily: DataFrame) -> DataFrame:
+    """Active cases for every country on every date of the panel, in long form.
 
-    Bounded by the calendar span of the feed (one value per day), so it is
-    safe to bring to the driver to name matrix columns.
+    Null where the country has no row that date.  Each country gets one array
+    with all dates, whose length the calendar bounds.
     """
-    return [r[0] for r in daily.select("date").distinct().orderBy("date").collect()]
+    dates = daily.select(F.array_sort(F.collect_set("date"))).scalar()
+    reported = daily.groupBy("country").agg(F.map_from_entries(F.collect_list(F.struct("date", "active"))).alias("reported"))
+    cells = reported.select("country", "reported", F.explode(dates).alias("date"))
+    return cells.select("country", "date", F.try_element_at("reported", F.col("date")).alias("active"))
 
 
-def active_matrix(daily: DataFrame, dates: Sequence[_dt.date] | None = None) -> DataFrame:
-    """Active cases, one row per country and one column per date (ISO name);
-    null where the country has no row that date."""
-    dates = panel_dates(daily) if dates is None else list(dates)
-    return to_matrix(daily, "country", "date", "active", dates)
+def active_matrix(daily: DataFrame) -> DataFrame:
+    """Active cases as one row a country: a map from every date of the panel to
+    the value, null where the country has no row that date."""
+    cells = F.array_sort(F.collect_list(F.struct("date", "active")))
+    return active_grid(daily).groupBy("country").agg(F.map_from_entries(cells).alias("active_by_date"))
 
 
-def active_grid(daily: DataFrame, dates: Sequence[_dt.date] | None = None) -> DataFrame:
-    """Active cases on the full country x date grid in long form.
+def country_recovery_lag(clean: DataFrame) -> DataFrame:
+    """Per country with cases: days from the first case to the first reported recovery."""
+    first = clean.groupBy("country").agg(
+        F.min(F.when(F.col("confirmed") > 0, F.col("date"))).alias("first_case_date"),
+        F.min(F.when(F.col("recovered") > 0, F.col("date"))).alias("first_recovery_date"),
+    )
+    lag = F.datediff("first_recovery_date", "first_case_date").cast("long")
+    return first.filter(F.col("first_case_date").isNotNull()).withColumn("lag_days", lag)
 
-    Built as the matrix melted back to rows, so the grid needs no cross join.
-    """
-    matrix = active_matrix(daily, dates)
-    labels = [c for c in matrix.columns if c != "country"]
-    long = to_long_form(matrix, ["country"], labels, "date", "active")
-    return long.select("country", F.to_date("date").alias("date"), F.col("active").cast("long").alias("active"))
+
+def who_region_daily(feed: DataFrame) -> DataFrame:
+    """Totals per regional grouping and date over the cleaned rows of a feed
+    whose dates are parsed.  Rows without a grouping form a group of their own."""
+    return sum_by(clean_cases(feed, keep=["who_region"]), ["who_region", "date"], COUNTS)
 
 
 # ------------------------------------------------------- region hierarchy

@@ -421,3 +421,12 @@ _SUITE_SQL = {
 REPORT_SUITE_BUILD = " UNION ALL ".join(
     f"SELECT '{name}' AS dataset, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in _SUITE_SQL.items()
 )
+
+COUNTRY_RECOVERY_LAG = (
+    "WITH "
+    + CLEAN_CTE
+    + """, first AS (
+    SELECT country, min(date) FILTER (confirmed > 0) AS first_case_date, min(date) FILTER (recovered > 0) AS first_recovery_date
+    FROM clean GROUP BY country)
+SELECT *, CAST(first_recovery_date - first_case_date AS BIGINT) AS lag_days FROM first WHERE first_case_date IS NOT NULL"""
+)

@@ -1,7 +1,6 @@
 """Declared schemas, readers, writers and merge tables."""
 
 from cumulus.sources.readers import (
-    literal_table,
     read_case_feed,
     read_cases,
     read_csv,
@@ -9,13 +8,11 @@ from cumulus.sources.readers import (
     read_json_records,
     read_population,
     read_population_table,
-    sql_over,
 )
 from cumulus.sources.storage import run_folder, shared_root
-from cumulus.sources.writers import to_json_records, write_json_records, write_table
+from cumulus.sources.writers import write_json_records, write_table
 
 __all__ = [
-    "literal_table",
     "read_case_feed",
     "read_cases",
     "read_csv",
@@ -25,8 +22,6 @@ __all__ = [
     "read_population_table",
     "run_folder",
     "shared_root",
-    "sql_over",
-    "to_json_records",
     "write_json_records",
     "write_table",
 ]

@@ -4,8 +4,6 @@ resolved by name, so extra input columns are ignored."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,8 +59,10 @@ def read_csv(
     cast to the declared types (counts go through double so ``12.0`` reads as
     12; text that is not a number reads as null).  Without a schema the
     columns stay text.  Extra columns are dropped; missing ones are null.
+    Files read together must have one header: a file whose header differs
+    fails the job, as its values would land in other columns.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
     renames = renames or {}
     by_name = {renames.get(c, c): c for c in raw.columns}
     if schema is None:
@@ -107,13 +107,13 @@ def read_population_table(spark: SparkSession, path: str, fmt: str = "parquet")
 def unique_key(df: DataFrame, key: str, message: str | None = None) -> DataFrame:
     """``df`` unchanged, but evaluating it fails if ``key`` repeats.
 
-    The check is lazy (a per-key count and ``raise_error``), so it runs in
-    the same job that uses the table.
+    The check is a filter that keeps every row or raises an error, so it runs
+    in the job that uses the table, whichever columns that job reads.
     """
     msg = message or f"repeated value in key column {key}"
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    checked = F.when(n > 1, F.raise_error(F.lit(msg))).otherwise(F.col(key))
-    return df.select(*[checked.alias(key) if c == key else F.col(c) for c in df.columns])
+    counted = df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    single = F.when(F.col("_n") > 1, F.raise_error(F.lit(msg)).cast("boolean")).otherwise(F.lit(True))
+    return counted.filter(single).drop("_n")
 
 
 def read_population(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -126,17 +126,6 @@ def read_population(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return unique_key(first_two, "country", "population lookup repeats a country")
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A small table from literal rows with a declared schema."""
-    return spark.createDataFrame(list(rows), schema)
-
-
-def sql_over(df: DataFrame, name: str, query: str) -> DataFrame:
-    """Register ``df`` as temporary view ``name`` and run ``query`` over it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(query)
-
-
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """JSON Lines records read with a declared schema; absent fields are null."""
     return spark.read.schema(schema).json(path)
@@ -144,7 +133,6 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 __all__ = [
     "CASE_COLUMNS",
-    "literal_table",
     "parsed_cases",
     "read_case_feed",
     "read_cases",
@@ -153,6 +141,5 @@ __all__ = [
     "read_json_records",
     "read_population",
     "read_population_table",
-    "sql_over",
     "unique_key",
 ]

@@ -2,12 +2,13 @@
 
 The table is Parquet partitioned by report date.  A merge only touches the
 dates present in the incoming rows: it reads those stored partitions, keeps
-the latest version per key (``max(struct)``, aggregated map-side), cuts the
-lineage with a reliable checkpoint and replaces just those partitions
-(dynamic partition overwrite).  Rows are rebalanced on the date before
-writing, so adaptive execution splits large dates and packs small ones
-into files of the advisory size.  Re-merging the same rows changes nothing,
-so a retried micro-batch is harmless.
+the latest version per key (``max(struct)``, aggregated map-side), writes the
+merged dates to a pending table beside the target and then replaces just those
+partitions (dynamic partition overwrite).  A merge first applies a complete
+pending table that an interrupted one left, so no stored row is lost.  Rows are
+rebalanced on the date before writing, so adaptive execution splits large dates
+and packs small ones into files of the advisory size.  Re-merging the same rows
+changes nothing, so a retried micro-batch is harmless.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql.types import StructType
 
 from cumulus.operators.aggregation import latest_by
 from cumulus.sources.schemas import CASE_FEED_SCHEMA
-from cumulus.sources.storage import ensure_checkpoint_dir
 
 FEED_KEY = ["province", "country", "date"]
 VERSION_ORDER = ["loaded_at", "batch_id", "confirmed", "deaths", "recovered"]
@@ -58,6 +58,7 @@ class LatestVersionTable:
         self.columns = list(columns)
         self.partition = partition
         self.schema = _latest_schema()
+        self.pending = f"{path.rstrip('/')}_pending"
 
     def exists(self) -> bool:
         try:
@@ -76,28 +77,42 @@ class LatestVersionTable:
         """Stored rows of the given report dates only (partition pruning)."""
         return self.read().filter(F.col(self.partition).isin(list(dates)))
 
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
+        (
+            rows.hint("rebalance", self.partition)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", mode)
+            .partitionBy(self.partition)
+            .parquet(path)
+        )
+
+    def _pending_is_complete(self) -> bool:
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(self.pending, "_SUCCESS")
+        return done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done)
+
+    def apply_pending(self) -> None:
+        """Replace the target's dates by the pending ones, then empty the pending table."""
+        if self._pending_is_complete():
+            pending = self.spark.read.schema(self.schema).parquet(self.pending).select(*self.columns)
+            if not pending.isEmpty():
+                self._write(pending, self.path, "dynamic")
+                self._write(self.spark.createDataFrame([], self.schema).select(*self.columns), self.pending, "static")
+
     def merge(self, rows: DataFrame) -> list[_dt.date]:
         """Merge feed rows (date parsed, never null) and return the touched dates.
 
         The touched dates are the distinct report dates of ``rows``; their
         number is bounded by the calendar span of the feed.
         """
-        batch = latest_by(rows.select(*self.columns), self.key, self.order, self.columns)
-        dates = [r[0] for r in batch.select(self.partition).distinct().collect()]
+        self.apply_pending()
+        dates = [r[0] for r in rows.select(self.partition).distinct().collect()]
         if not dates:
             return []
         if self.exists():
             stored = self.read_dates(dates)
-            merged = latest_by(stored.unionByName(batch), self.key, self.order, self.columns)
-            ensure_checkpoint_dir(self.spark)
-            merged = merged.checkpoint()
+            merged = latest_by(stored.unionByName(rows.select(*self.columns)), self.key, self.order, self.columns)
+            self._write(merged, self.pending, "static")
+            self.apply_pending()
         else:
-            merged = batch
-        (
-            merged.hint("rebalance", self.partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
-            .parquet(self.path)
-        )
+            self._write(latest_by(rows.select(*self.columns), self.key, self.order, self.columns), self.path, "dynamic")
         return dates

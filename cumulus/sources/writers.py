@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -16,11 +15,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def to_json_records(df: DataFrame, column: str = "value") -> DataFrame:
-    """One JSON object per row, as a single text column."""
-    return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(column))
-
-
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write JSON Lines, one object per row; null fields are left out."""
     df.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(path)

@@ -29,10 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cumulus.plans import reports
 from cumulus.plans.feed_quality import valid_feed_rows
 from cumulus.sources.schemas import CASE_FEED_SCHEMA
+from cumulus.sources.storage import read_or_empty
 from cumulus.sources.tables import LatestVersionTable
 from cumulus.sources.writers import write_table
 
 OUTPUTS = ("latest", "country_daily", "global_totals")
+_COUNTS = ", ".join(f"{name} long" for name in reports.COUNTS)
 
 
 class FeedStreamTables:
@@ -59,7 +61,7 @@ class FeedStreamTables:
             .partitionBy("date")
             .parquet(self.country_totals)
         )
-        stored = self.spark.read.parquet(self.country_totals).select("country", "date", *reports.COUNTS)
+        stored = read_or_empty(self.spark, self.country_totals, f"country string, date date, {_COUNTS}")
         daily = reports.increments(
             stored,
             ["country"],
@@ -101,11 +103,13 @@ class FeedStreamTables:
         return self.latest.read()
 
     def read_country_daily(self) -> DataFrame:
-        cols = ["country", "date", *reports.COUNTS, "new_cases", "new_deaths", "new_recovered"]
-        return self.spark.read.parquet(self.country_daily).select(*cols)
+        schema = f"country string, date date, {_COUNTS}, new_cases long, new_deaths long, new_recovered long"
+        return read_or_empty(self.spark, self.country_daily, schema)
 
     def read_global_totals(self) -> DataFrame:
-        return self.spark.read.parquet(self.global_totals).select("date", *reports.COUNTS, "regions")
+        return read_or_empty(self.spark, self.global_totals, f"date date, {_COUNTS}, regions long").select(
+            "date", *reports.COUNTS, "regions"
+        )
 
 
 def run_feed_stream(
@@ -115,10 +119,8 @@ def run_feed_stream(
     outputs: Iterable[str] = OUTPUTS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream from the Parquet files under the folder ``source``
-    (only names matching ``file_glob`` when given).
+    """Start the stream from the Parquet files that ``source`` names: a folder or a glob.
 
     With ``available_now`` the query processes what is there (in as many
     micro-batches as ``max_files_per_trigger`` makes) and stops; otherwise
@@ -130,8 +132,6 @@ def run_feed_stream(
     reader = spark.readStream.schema(CASE_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:

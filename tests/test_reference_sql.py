@@ -36,6 +36,7 @@ CASES = {
     "new_case_days": (jobs.new_case_days, R.NEW_CASE_DAYS),
     "active_grid": (jobs.active_grid, R.ACTIVE_GRID),
     "epidemic_span": (jobs.epidemic_span, R.EPIDEMIC_SPAN),
+    "country_recovery_lag": (jobs.country_recovery_lag, R.COUNTRY_RECOVERY_LAG),
     "country_increments": (jobs.country_increments, R.COUNTRY_INCREMENTS),
     "province_daily": (jobs.province_daily, R.PROVINCE_DAILY),
     "country_rates_daily": (jobs.country_rates_daily, R.COUNTRY_RATES_DAILY),
