@@ -1,6 +1,6 @@
-"""Aggregations over panels.  All of them are hash aggregates with a partial
-(map-side) phase, so a key holding a large share of the rows is collapsed in
-every task before anything is shuffled."""
+"""Aggregations over panels.  All of them have a partial (map-side) phase, so a
+key holding a large share of the rows is collapsed in every task before
+anything is shuffled."""
 
 from __future__ import annotations
 
