@@ -33,9 +33,9 @@ RANGE_ROWS = 4096
 def passage_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A key for each passage of each text, and each text's range in them.
 
-    The upper 48 bits are the digest of the passage, the others count how often
-    the text had it before, so that repeated passages count as often as they
-    occur.
+    The first time a text has a passage, the key is the passage's digest.  Each
+    repeat adds a hash of how often the text had it before, so that repeated
+    passages count as often as they occur.
     """
     data, offsets = utf8(texts)
     starts, ends, ranges = word_bounds(data, offsets, WHITE_SPACE)
@@ -48,7 +48,7 @@ def passage_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last[ranges[1:][ranges[1:] > 0] - 1] = True
     closing = np.flatnonzero(last)
     opening = np.append(0, closing[:-1] + 1)
-    digests = hasher(starts[opening], ends[closing]) >> np.uint64(16)
+    digests = hasher(starts[opening], ends[closing])
     owner = np.searchsorted(ranges, opening, side="right") - 1
     order = np.lexsort((digests, owner))
     same = np.zeros(len(order), bool)
@@ -56,7 +56,7 @@ def passage_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(order))
     nth = np.empty(len(order), np.uint64)
     nth[order] = place - np.maximum.accumulate(np.where(same, 0, place))
-    return digests << np.uint64(16) | nth & np.uint64(0xFFFF), np.searchsorted(opening, ranges)
+    return digests + mix(nth), np.searchsorted(opening, ranges)
 
 
 class Tables:
