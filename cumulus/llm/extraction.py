@@ -26,7 +26,12 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][^\s/>]*)?((?:[^>"'
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements whose content is no text, never the article's text, or ends at once.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "xmp"}
-_ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "fieldset"}
+_ASIDE = {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog"}
+# Left out too, unless they hold the article.
+_FORMS = {"form", "fieldset"}
+# All that a head can hold; anything else ends it.
+_IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = {"article", "main", "section", "div", "td", "body"}
@@ -39,6 +44,8 @@ _OTHER_PARTS = re.compile(
     r"|related|recommend\w*|subscribe|newsletter|signup|login|search|widget|toolbar|skip-?link|hidden|complementary|contentinfo)(?=$|[\s_\d-])",
     re.I,
 )
+#: Ids of sections that are no part of the article around them.
+_COMMENTS = re.compile(r"comments?|respond|replies|disqus\w*", re.I)
 
 
 class Block(NamedTuple):
@@ -54,12 +61,43 @@ def _general(tag: str, names: dict[str, str]) -> str:
     return ".".join([tag, *classes])
 
 
+def _marked(tag: str, names: dict[str, str], inside: bool) -> bool:
+    """Whether an element's names mark it as no part of the article; ids of headings and sections tell their topic."""
+    if tag in ("html", "body", "article", "main"):
+        return False
+    if tag in _HEADINGS or (tag == "section" and inside):
+        if tag == "section" and _COMMENTS.fullmatch(names.get("id", "")):
+            return True
+        names = {key: value for key, value in names.items() if key != "id"}
+    return any(_OTHER_PARTS.search(x) for x in names.values())
+
+
+def _holders(found: list[tuple[Block, tuple[int, ...]]], mains: list[tuple[int, ...]], articles: list[tuple[int, ...]]) -> set[int]:
+    """The marked elements that hold the page's main part, its only article or most of its running text."""
+    kept = {mark for within in mains for mark in within}
+    if len(articles) == 1:
+        return kept.union(articles[0])
+    sizes: dict[tuple[int, ...], int] = {}
+    for block, within in found:
+        # Elements in one that is left out count by themselves.
+        key = () if kept.issuperset(within) else within
+        sizes[key] = sizes.get(key, 0) + len(block.text) - min(block.linked, len(block.text))
+    most = max(sizes, key=lambda key: sizes[key], default=())
+    if 2 * sizes.get(most, 0) > sum(sizes.values()) or (sizes.get(most) and not sizes.get(())):
+        kept.update(most)
+    return kept
+
+
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page without the parts that are never its article."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, left out, container
+    found_blocks: list[tuple[Block, tuple[int, ...]]] = []
+    stack: list[tuple[str, bool, bool, bool]] = []  # tag, left out, container, marked
     path: list[str] = []
     parts: list[str] = []
+    within: list[int] = []  # marked elements around this place
+    marks = 0
+    mains: list[tuple[int, ...]] = []
+    articles: list[tuple[int, ...]] = []
     out, links, linked, at, end = 0, 0, 0, 0, len(page)
 
     def flush() -> None:
@@ -67,21 +105,26 @@ def page_blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append(Block(tuple(path), text, linked))
+                found_blocks.append((Block(tuple(path), text, linked), tuple(within)))
             parts.clear()
         linked = 0
 
     def pop() -> None:
         nonlocal out, links
-        tag, left_out, container = stack.pop()
+        tag, left_out, container, marked = stack.pop()
         out -= left_out
         links -= tag == "a"
+        if marked:
+            flush()
+            within.pop()
         if container:
             path.pop()
 
     while at < end:
         found = _MARKUP.search(page, at)
         text = page[at : found.start() if found else end]
+        if stack and stack[-1][0] == "head" and text.strip():
+            pop()
         if text and not out:
             parts.append(text)
             linked += len(text) if links else 0
@@ -98,6 +141,8 @@ def page_blocks(page: str) -> list[Block]:
                     pop()
                 pop()
             continue
+        if stack and stack[-1][0] == "head" and tag not in _IN_HEAD:
+            pop()
         if tag in _RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = close.end() if close else end
@@ -109,15 +154,25 @@ def page_blocks(page: str) -> list[Block]:
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(found[3])} if found[3] else {}
         inside = any(x[0] in ("article", "main") for x in stack)
         left_out = tag in _ASIDE or (tag == "header" and not inside)
-        left_out = left_out or (tag not in ("html", "body", "article", "main") and any(_OTHER_PARTS.search(x) for x in names.values()))
+        marked = not left_out and (tag in _FORMS or _marked(tag, names, inside))
+        if marked and tag in _INLINE:
+            left_out, marked = True, False
+        if not out and (tag == "main" or names.get("role", "").lower() == "main"):
+            mains.append(tuple(within))
+        if not out and tag == "article" and not any(x[0] == "article" for x in stack) and not any(_OTHER_PARTS.search(x) for x in names.values()):
+            articles.append(tuple(within))
         container = tag in _CONTAINERS
         if container:
             path.append(_general(tag, names))
-        stack.append((tag, left_out, container))
+        stack.append((tag, left_out, container, marked))
+        if marked:
+            marks += 1
+            within.append(marks)
         out += left_out
         links += tag == "a"
     flush()
-    return blocks
+    kept = _holders(found_blocks, mains, articles)
+    return [block for block, around in found_blocks if kept.issuperset(around)]
 
 
 def best_path(blocks: list[Block]) -> tuple[str, ...]:
