@@ -46,10 +46,17 @@ _OTHER_PARTS = re.compile(
 )
 #: Ids of sections that are no part of the article around them.
 _COMMENTS = re.compile(r"comments?|respond|replies|disqus\w*", re.I)
+#: Left-out parts that lie around an article rather than in it.
+_AROUND = re.compile(
+    r"(?:^|[\s_-])(?:menu|nav\w*|side-?bar|footer|masthead|site-?header|comments?|comment-?list|respond|disqus|complementary|contentinfo)(?=$|[\s_\d-])", re.I
+)
 
 
 class Block(NamedTuple):
-    """A stretch of text between block tags, and the path of its containers."""
+    """A stretch of text between block tags, and the path of its containers.
+
+    An empty text stands for a part that was left out and lies around articles.
+    """
 
     path: tuple[str, ...]
     text: str
@@ -96,6 +103,7 @@ def page_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     within: list[int] = []  # marked elements around this place
     marks = 0
+    borders: list[tuple[tuple[str, ...], int]] = []
     mains: list[tuple[int, ...]] = []
     articles: list[tuple[int, ...]] = []
     out, links, linked, at, end = 0, 0, 0, 0, len(page)
@@ -161,6 +169,8 @@ def page_blocks(page: str) -> list[Block]:
             mains.append(tuple(within))
         if not out and tag == "article" and not any(x[0] == "article" for x in stack) and not any(_OTHER_PARTS.search(x) for x in names.values()):
             articles.append(tuple(within))
+        if not out and (tag in ("nav", "footer", "aside", "menu", "header") and left_out or marked and any(_AROUND.search(x) for x in names.values())):
+            borders.append((tuple(path), marks + 1 if marked else 0))
         container = tag in _CONTAINERS
         if container:
             path.append(_general(tag, names))
@@ -172,11 +182,17 @@ def page_blocks(page: str) -> list[Block]:
         links += tag == "a"
     flush()
     kept = _holders(found_blocks, mains, articles)
-    return [block for block, around in found_blocks if kept.issuperset(around)]
+    blocks = [block for block, around in found_blocks if kept.issuperset(around)]
+    return blocks + [Block(place, "", 0) for place, mark in borders if mark not in kept] if blocks else []
 
 
 def best_path(blocks: list[Block]) -> tuple[str, ...]:
-    """The innermost container that still holds most of the text outside links."""
+    """The container of the article.
+
+    The innermost one that still holds most of the text outside links tells
+    where the article is.  The article or main element around it, and then all
+    containers without menus, comments and the like beside it, belong to it.
+    """
     path: tuple[str, ...] = ()
     weights: dict[tuple[str, ...], int] = {}
     for block in blocks:
@@ -187,13 +203,22 @@ def best_path(blocks: list[Block]) -> tuple[str, ...]:
         inner = [key for key in weights if len(key) == len(path) + 1 and key[: len(path)] == path]
         best = max(inner, key=lambda key: (weights[key], key), default=None)
         if best is None or weights[best] < KEPT_SHARE * weights[path]:
-            return path
+            break
         path = best
+    for tag in ("article", "main"):
+        depth = next((i for i, name in enumerate(path, 1) if name.split(".")[0] == tag), None)
+        if depth:
+            path = path[:depth]
+            break
+    borders = [block.path for block in blocks if not block.text]
+    while path and not any(x[: len(path) - 1] == path[:-1] and x[: len(path)] != path for x in borders):
+        path = path[:-1]
+    return path
 
 
 def text_at(blocks: list[Block], path: tuple[str, ...]) -> str | None:
     """The text within the container that a path names; null if there is none."""
-    texts = [block.text for block in blocks if block.path[: len(path)] == path]
+    texts = [block.text for block in blocks if block.text and block.path[: len(path)] == path]
     return " ".join(texts) if texts else None
 
 
