@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.functions.text import WHITE_SPACE
 from cumulus.llm.texts import slices
 
 #: The split pattern that belongs to the rank files.
@@ -22,9 +23,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Characters that go through the tokenizer at once.
 PART_CHARS = 20_000
 
+#: White space in one run from which on it is cut out of the text, in characters.
+LONG_SPACE = 10_000
+
 # A space between two visible characters always begins a new match of the
 # pattern, so a text can be cut in front of it and the parts encoded alone.
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+# The pattern takes a run of white space as one match: all of it at the end of
+# the text, else all but the last character.  Matching very long runs takes more
+# steps than the library's regular expressions allow.
+_LONG_SPACE = re.compile(rf"[{WHITE_SPACE}]{{{LONG_SPACE},}}(?![^{WHITE_SPACE}])")
 
 
 def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -50,7 +58,12 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text.  Names of special tokens in it are ordinary text."""
-        parts = [self.encoding.encode_ordinary(part) for part in safe_parts(text)]
+        parts, first = [], 0
+        for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+            parts += [self.encoding.encode_ordinary(part) for part in safe_parts(text[first : run.start()])]
+            parts.append(self.encoding._encode_single_piece(run.group()))
+            first = run.end()
+        parts += [self.encoding.encode_ordinary(part) for part in safe_parts(text[first:])]
         return np.array(parts[0] if len(parts) == 1 else list(chain.from_iterable(parts)), "<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from cumulus.llm.bpe import encode_documents, token_digests
 from cumulus.llm.extraction import extract_pages
+from cumulus.llm.fill_middle import fill_in_middle, restore_texts
 from cumulus.llm.fingerprints import compare_with_edits
 from cumulus.llm.language_model import score_texts
 from cumulus.llm.near_duplicates import near_duplicate_classes
 from cumulus.llm.neighbours import nearest_neighbours
 from cumulus.llm.packing import pack_documents
 from cumulus.llm.quality import score_quality
+from cumulus.llm.repeated_lines import drop_repeated_lines
 from cumulus.llm.toxicity import score_toxicity
 from cumulus.llm.warc import read_archives, write_archives
 from cumulus.sources.storage import run_folder
@@ -98,3 +100,16 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of every document; a seventh is held out of the learning."""
     scored = score_texts(_table(spark, tables_dir, "documents"), rank_file(), ~held_out(7, 2))
     return scored.select(F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), *scored.columns[2:])
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its middle moved behind its end, and rebuilt from that."""
+    restored = restore_texts(fill_in_middle(_table(spark, tables_dir, "documents")))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256")]
+    return restored.select(F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def texts_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that newer documents repeat."""
+    kept = drop_repeated_lines(_table(spark, tables_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
