@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.llm.alignment import score_alignments
 from cumulus.llm.bpe import encode_documents, token_digests
 from cumulus.llm.extraction import extract_pages
 from cumulus.llm.fill_middle import fill_in_middle, restore_texts
@@ -37,6 +38,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_file() -> str:
+    """The SentencePiece model in the tokenizer folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def held_out(parts: int, part: int) -> Column:
     """One of ``parts`` equal parts of the documents, by the CRC of the id's digits."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
@@ -113,3 +119,8 @@ def texts_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFr
     """Every document without the lines that newer documents repeat."""
     kept = drop_repeated_lines(_table(spark, tables_dir, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fall together in every document."""
+    return score_alignments(_table(spark, tables_dir, "documents"), rank_file(), piece_file()).withColumnRenamed("id", "doc_id")
