@@ -131,80 +131,64 @@ def linked_pairs(tokens: Aligned) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return keys // b_size % a_size, keys % b_size, times, np.searchsorted(keys, texts)
 
 
-def _lists(ranges: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
-    values = values if isinstance(values, pa.Array) else pa.array(values, pa.int32())
+def _lists(ranges: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ranges, pa.int32()), values)
 
 
+@lru_cache(maxsize=1)
+def _signed_ids(size: int) -> np.ndarray:
+    """The digits of every id below ``size``, followed by each of the three signs."""
+    return np.array([b"%d%c" % (i, sign) for sign in b",|;" for i in range(size)])
+
+
+def written_groups(tokens: Aligned, a_group: np.ndarray, b_group: np.ndarray, vocabulary: int) -> list[bytes]:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
+    a_in, b_in = np.bincount(a_group), np.bincount(b_group)
+    order = np.empty(len(a_group) + len(b_group), np.int32)
+    order[np.arange(len(a_group)) + (np.cumsum(b_in) - b_in)[a_group]] = tokens.a_ids
+    order[np.arange(len(b_group)) + np.cumsum(a_in)[b_group]] = tokens.b_ids
+    ends = np.cumsum(a_in + b_in)
+    order[ends - b_in - 1] += vocabulary
+    order[ends - 1] += 2 * vocabulary
+    names, ranges = _signed_ids(vocabulary), tokens.a_ranges + tokens.b_ranges
+    return [names[order[i:j]].tobytes().replace(b"\0", b"")[:-1] for i, j in zip(ranges[:-1], ranges[1:], strict=True)]
+
+
 def align_documents(
     documents: DataFrame, rank_file: str, piece_file: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Align a byte-level BPE tokenizer (a) with a SentencePiece one (b) on every text.
 
-    Returns ``id, a_ids, b_ids, a_groups, b_groups, links``: the ids, the group of
-    every token (from 0), and the distinct pairs of ids with overlapping tokens with
-    how often they do.  Both sides encode a space and the text.  All lists are empty
-    if the text is null or empty, or if a tokenizer changes it.  Repeated rows are
-    aligned each, other columns are ignored, and an empty table gives an empty result.
+    Returns ``id, n_a, n_b, n_groups, groups, links``.  ``groups`` lists the ids of
+    both sides group by group, as ``a1,a2|b1;a3|b2,b3``; ``links`` has the distinct
+    pairs of ids with overlapping tokens and how often they do.  Both sides encode a
+    space and the text.  There are no tokens if the text is null or empty, or if a
+    tokenizer changes it.  Repeated rows are aligned each, other columns are ignored,
+    and an empty table gives an empty result.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = max(len(_token_sizes(rank_file)), len(load_pieces(piece_file).sizes))
         for batch in slices(batches, "text"):
             tokens = align(batch.column("text").to_pylist(), rank_file, piece_file)
-            groups = []
-            for group, ranges in zip(group_tokens(tokens.a_ends, tokens.b_ends), (tokens.a_ranges, tokens.b_ranges), strict=True):
-                first = np.append(group, 0)[ranges[:-1]]
-                groups.append(_lists(ranges, group - np.repeat(first, np.diff(ranges))))
+            a_group, b_group = group_tokens(tokens.a_ends, tokens.b_ends)
+            # Groups never reach over two texts, so each text's last one is its last token's.
+            n_groups = np.diff(np.append(0, a_group + 1)[tokens.a_ranges])
+            texts = written_groups(tokens, a_group, b_group, vocabulary)
             a, b, times, ranges = linked_pairs(tokens)
             links = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (a, b, times)], ["a", "b", "times"])
-            ids = [_lists(tokens.a_ranges, tokens.a_ids), _lists(tokens.b_ranges, tokens.b_ids)]
+            counts = [pa.array(x, pa.int64()) for x in (np.diff(tokens.a_ranges), np.diff(tokens.b_ranges), n_groups)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *ids, *groups, _lists(ranges, links)], ["id", "a_ids", "b_ids", "a_groups", "b_groups", "links"]
+                [batch.column("id"), *counts, pa.array(texts, pa.string()), _lists(ranges, links)],
+                ["id", "n_a", "n_b", "n_groups", "groups", "links"],
             )
 
     kind = documents.schema[id_column].dataType.simpleString()
-    lists = ", ".join(f"{name} array<int>" for name in ("a_ids", "b_ids", "a_groups", "b_groups"))
     return documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        encode, f"id {kind}, {lists}, links {LINKS}"
+        encode, f"id {kind}, n_a long, n_b long, n_groups long, groups string, links {LINKS}"
     )
 
 
-def write_groups(aligned: DataFrame) -> DataFrame:
-    """Write each text's groups as ``a1,a2|b1;a3|b2,b3`` and count them.
-
-    Returns ``id, n_a, n_b, n_groups, groups, links``.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, size = np.zeros(0, "S1"), 0
-        for batch in batches:
-            sides = [(batch.column(f"{x}_ids"), batch.column(f"{x}_groups")) for x in "ab"]
-            top = max((pc.max(ids.flatten()).as_py() or 0) + 1 for ids, _ in sides)
-            if top > size:  # every id followed by each of the three signs
-                size, names = top, np.array([b"%d%c" % (i, sign) for sign in b",|;" for i in range(top)])
-            counts, texts = [], []
-            for row in range(batch.num_rows):
-                (a, a_group), (b, b_group) = ((ids[row].values.to_numpy(), groups[row].values.to_numpy()) for ids, groups in sides)
-                n = int(a_group[-1]) + 1 if len(a) else 0
-                a_in, b_in = np.bincount(a_group, minlength=n), np.bincount(b_group, minlength=n)
-                out = np.empty(len(a) + len(b), np.int64)
-                out[np.arange(len(a)) + (np.cumsum(b_in) - b_in)[a_group]] = a
-                out[np.arange(len(b)) + np.cumsum(a_in)[b_group]] = b
-                ends = np.cumsum(a_in + b_in)
-                out[ends - b_in - 1] += size
-                out[ends - 1] += 2 * size
-                counts.append((len(a), len(b), n))
-                texts.append(names[out].tobytes().replace(b"\0", b"")[:-1])
-            counts = [pa.array(x, pa.int64()) for x in np.array(counts).reshape(-1, 3).T]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *counts, pa.array(texts, pa.string()), batch.column("links")],
-                ["id", "n_a", "n_b", "n_groups", "groups", "links"],
-            )
-
-    kind = aligned.schema["id"].dataType.simpleString()
-    return aligned.mapInArrow(write, f"id {kind}, n_a long, n_b long, n_groups long, groups string, links {LINKS}")
-
-
 def count_pairs(links: DataFrame, folder: str) -> DataFrame:
     """Count the texts that hold each linked pair, and mark each ``a``'s most frequent ones.
 
@@ -235,9 +219,9 @@ def score_alignments(documents: DataFrame, rank_file: str, piece_file: str, id_c
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "alignment")
-    written = write_groups(align_documents(documents, rank_file, piece_file, id_column, text_column))
+    aligned = align_documents(documents, rank_file, piece_file, id_column, text_column)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
-    written.select(
+    aligned.select(
         F.monotonically_increasing_id().alias("row"), "id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"
     ).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")

@@ -100,6 +100,7 @@ def test_long_texts_and_empty_tables(spark, tokenizers):
     frame = spark.createDataFrame([(1, text, *EXTRA)], SCHEMA)
     row = alignment.align_documents(frame, jobs.rank_file(), jobs.piece_file()).first()
     bpe, pieces = tokenizers
-    assert row["a_ids"] == bpe.encode(" " + text, add_special_tokens=False).ids
-    assert row["b_ids"] == pieces.encode(text)
+    a, b = zip(*[group.split("|") for group in row["groups"].split(";")], strict=True)
+    assert ",".join(a) == ",".join(map(str, bpe.encode(" " + text, add_special_tokens=False).ids))
+    assert ",".join(b) == ",".join(map(str, pieces.encode(text)))
     assert alignment.score_alignments(frame.limit(0), jobs.rank_file(), jobs.piece_file()).count() == 0
