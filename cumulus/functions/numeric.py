@@ -69,5 +69,6 @@ def change(now: Column | str, before: Column | str) -> Column:
 
 
 def to_long(c: Column | str) -> Column:
-    """Text or float to ``bigint`` via double, so ``'12.0'`` parses; bad text is null."""
-    return _col(c).try_cast("double").cast("long")
+    """Number text to ``bigint``, exactly; ``'12.0'`` gives 12 and other text null."""
+    x = _col(c)
+    return F.coalesce(x.try_cast("long"), x.try_cast("decimal(38,10)").try_cast("long"))

@@ -40,6 +40,20 @@ CASE_CSV_HEADERS = {
     "Recovered": "recovered",
 }
 
+# All headers that daily files have used, mapped to column names.
+CASE_FILE_HEADERS = CASE_CSV_HEADERS | {
+    "Province_State": "province",
+    "Country_Region": "country",
+    "Lat": "lat",
+    "Latitude": "lat",
+    "Long": "lon",
+    "Long_": "lon",
+    "Longitude": "lon",
+    "WHO Region": "who_region",
+    "batch_id": "batch_id",
+    "loaded_at": "loaded_at",
+}
+
 # The manifest of delivered files.
 FEED_BATCHES_SCHEMA = StructType(
     [
