@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cumulus.functions.dates import parse_report_date
-from cumulus.plans import exports, feed_quality, reports
+from cumulus.plans import exports, feed_quality, outbreaks, reports
+from cumulus.plans.questions import MONTHLY_LEADERS
+from cumulus.plans.suite import build_report_suite, query_reports
 from cumulus.sources.readers import (
     parsed_cases,
     read_case_feed,
@@ -232,6 +234,34 @@ def feed_summary(spark: SparkSession, d: str) -> DataFrame:
     return reports.feed_summary(_clean(spark, d))
 
 
+# ------------------------------------------------------------ outbreaks
+
+
+def regional_hotspots(spark: SparkSession, d: str) -> DataFrame:
+    return outbreaks.regional_hotspots(_feed(spark, d).withColumn("date", parse_report_date("date")))
+
+
+def reporting_vintages(spark: SparkSession, d: str) -> DataFrame:
+    return outbreaks.reporting_vintages(_feed(spark, d))
+
+
+def country_curve_groups(spark: SparkSession, d: str) -> DataFrame:
+    return outbreaks.country_curve_groups(_daily(spark, d))
+
+
+def country_growth_curves(spark: SparkSession, d: str) -> DataFrame:
+    return outbreaks.country_growth_curves(_daily(spark, d))
+
+
+def country_incidence_7d(spark: SparkSession, d: str) -> DataFrame:
+    return outbreaks.country_incidence(_daily(spark, d), _population(spark, d))
+
+
+def sql_over_reports(spark: SparkSession, d: str, question: str = MONTHLY_LEADERS) -> DataFrame:
+    """Answer a SELECT over the report datasets; by default, which country led each month."""
+    return query_reports(spark, table_path(d, "case_feed"), table_path(d, "population"), question)
+
+
 # ------------------------------------------------------------ feed audits
 
 
@@ -370,7 +400,5 @@ def new_case_forecast(spark: SparkSession, d: str) -> DataFrame:
 
 def report_suite_build(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Build and write every report dataset; return their row counts."""
-    from cumulus.plans.suite import build_report_suite
-
     out_dir = out_dir or run_folder(spark, "report_suite")
     return build_report_suite(spark, table_path(d, "case_feed"), table_path(d, "population"), out_dir)

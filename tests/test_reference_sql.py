@@ -6,6 +6,7 @@ import pytest
 
 from cumulus import jobs
 from cumulus.plans import feed_quality_sql as Q
+from cumulus.plans import outbreaks_sql as O
 from cumulus.plans import reports_sql as R
 from tests.compare import assert_same
 
@@ -67,6 +68,11 @@ CASES = {
     "feed_upsert_stream": (jobs.feed_upsert_stream, Q.FEED_UPSERT_LATEST),
     "country_daily_stream": (jobs.country_daily_stream, Q.COUNTRY_DAILY_FROM_LATEST),
     "global_totals_stream": (jobs.global_totals_stream, Q.GLOBAL_TOTALS_FROM_LATEST),
+    "sql_over_reports": (jobs.sql_over_reports, O.MONTHLY_LEADERS),
+    "regional_hotspots": (jobs.regional_hotspots, O.REGIONAL_HOTSPOTS),
+    "reporting_vintages": (jobs.reporting_vintages, O.REPORTING_VINTAGES),
+    "country_growth_curves": (jobs.country_growth_curves, O.COUNTRY_GROWTH_CURVES),
+    "country_incidence_7d": (jobs.country_incidence_7d, O.COUNTRY_INCIDENCE),
     "report_suite_build": (jobs.report_suite_build, R.REPORT_SUITE_BUILD),
 }
 
