@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cumulus.functions.dates import parse_report_date
-from cumulus.plans import exports, feed_quality, outbreaks, reports
+from cumulus.plans import exports, feed_quality, histories, outbreaks, reports
 from cumulus.plans.questions import MONTHLY_LEADERS
 from cumulus.plans.suite import build_report_suite, query_reports
 from cumulus.sources.readers import (
@@ -25,6 +25,7 @@ from cumulus.sources.readers import (
 )
 from cumulus.sources.schemas import CASE_FEED_SCHEMA
 from cumulus.sources.storage import read_or_empty, run_folder
+from cumulus.sources.writers import write_table
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -257,6 +258,17 @@ def country_incidence_7d(spark: SparkSession, d: str) -> DataFrame:
     return outbreaks.country_incidence(_daily(spark, d), _population(spark, d))
 
 
+def repaired_case_history(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write each region's repaired daily history as a table and return it."""
+    out_dir = out_dir or run_folder(spark, "repaired_case_history")
+    write_table(histories.repaired_case_history(_feed(spark, d)), out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def case_change_points(spark: SparkSession, d: str) -> DataFrame:
+    return histories.case_change_points(repaired_case_history(spark, d))
+
+
 def sql_over_reports(spark: SparkSession, d: str, question: str = MONTHLY_LEADERS) -> DataFrame:
     """Answer a SELECT over the report datasets; by default, which country led each month."""
     return query_reports(spark, table_path(d, "case_feed"), table_path(d, "population"), question)
