@@ -393,6 +393,15 @@ def global_totals_stream(spark: SparkSession, d: str) -> DataFrame:
     return _stream(spark, d, ("latest", "global_totals")).read_global_totals()
 
 
+def region_watch_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Stream the feed and return the silences of its regions."""
+    from cumulus.streaming.region_watch import read_silences, run_region_watch
+
+    root = run_folder(spark, "region_watch")
+    run_region_watch(spark, f"{d.rstrip('/')}/case_feed.parque[t]", root).awaitTermination()
+    return read_silences(spark, root)
+
+
 # ------------------------------------------------------------ sketches, forecast, suite
 
 

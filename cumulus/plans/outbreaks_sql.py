@@ -62,3 +62,15 @@ SELECT month, country, new_cases,
   CASE WHEN all_cases > 0 THEN round_even(new_cases::DOUBLE / all_cases * 100 * 100, 0) / 100 END AS share_pct
 FROM (SELECT *, sum(new_cases) OVER (PARTITION BY month) AS all_cases,
   row_number() OVER (PARTITION BY month ORDER BY new_cases DESC, encode(country)) AS place FROM monthly) WHERE place = 1"""
+
+REGION_WATCH = f"""WITH {_ROWS},
+moments AS (
+  SELECT CASE WHEN country = 'Mainland China' THEN 'China' ELSE country END AS country, coalesce(province, '') AS province,
+         loaded_at, max(date) AS date FROM kept GROUP BY ALL),
+advances AS (
+  SELECT * FROM moments
+  QUALIFY date > coalesce(max(date) OVER (PARTITION BY country, province ORDER BY loaded_at
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), DATE '0001-01-01')),
+followed AS (SELECT *, lead(loaded_at) OVER (PARTITION BY country, province ORDER BY loaded_at) AS resumed_at FROM advances)
+SELECT country, province, loaded_at AS silent_since, date AS last_date, resumed_at FROM followed
+WHERE coalesce(resumed_at, (SELECT max(loaded_at) FROM case_feed)) - loaded_at > INTERVAL 72 HOURS"""

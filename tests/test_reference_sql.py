@@ -73,6 +73,7 @@ CASES = {
     "reporting_vintages": (jobs.reporting_vintages, O.REPORTING_VINTAGES),
     "country_growth_curves": (jobs.country_growth_curves, O.COUNTRY_GROWTH_CURVES),
     "country_incidence_7d": (jobs.country_incidence_7d, O.COUNTRY_INCIDENCE),
+    "region_watch_stream": (jobs.region_watch_stream, O.REGION_WATCH),
     "report_suite_build": (jobs.report_suite_build, R.REPORT_SUITE_BUILD),
 }
 
