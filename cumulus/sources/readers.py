@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from cumulus.functions.dates import parse_report_date
 from cumulus.functions.numeric import to_long
+from cumulus.sources.csv_folder import typed_rows
+from cumulus.sources.csv_types import read_texts
 from cumulus.sources.schemas import (
     CASE_COLUMNS,
     CASE_CSV_HEADERS,
@@ -91,16 +93,10 @@ def read_feed_batches(spark: SparkSession, path: str) -> DataFrame:
 def read_population_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The population lookup with all eleven columns declared."""
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # The columns are known by their places, as their headings vary.
+        texts = read_texts(spark, path)
         names = [f.name for f in POPULATION_SCHEMA.fields]
-        raw = raw.toDF(*names[: len(raw.columns)] + raw.columns[len(names):])
-        cols = []
-        for field in POPULATION_SCHEMA.fields:
-            c = F.col(field.name)
-            if field.dataType.simpleString() == "bigint":
-                c = to_long(c)
-            cols.append(c.alias(field.name))
-        return raw.select(*cols)
+        return typed_rows(texts.toDF(*names, *texts.columns[len(names) :]), POPULATION_SCHEMA)
     return spark.read.schema(POPULATION_SCHEMA).parquet(path)
 
 

@@ -8,7 +8,8 @@ import os
 import pytest
 
 from cumulus.sources.csv_folder import import_cases
-from cumulus.sources.readers import unique_key
+from cumulus.sources.csv_types import column_types, read_texts, read_with_types
+from cumulus.sources.readers import read_population, read_population_table, unique_key
 from cumulus.streaming.refresh import FeedRefresh
 
 # Made-up deliveries: columns move, change their names, and are missing.
@@ -48,6 +49,25 @@ def test_files_without_a_clear_header_fail(spark, scratch, header):
         import_cases(spark, scratch).collect()
 
 
+def test_types_follow_from_all_values(spark, scratch):
+    put(scratch, "1.csv", 'a.b,n,big,x,none,t\n1,1.5,9223372036854775807,1,,"a\nb"\n-2,2,9223372036854775808,N.A.,, c \n,.5e1,,,,\n')
+    texts = read_texts(spark, scratch)
+    types = column_types(texts)
+    found = [tuple(row) for row in types.orderBy("position").collect()]
+    kinds = ["bigint", "double", "double", "string", "string", "string"]
+    assert found == list(zip(range(1, 7), ["a.b", "n", "big", "x", "none", "t"], kinds, [2, 3, 2, 2, 0, 2], strict=True))
+    rows = read_with_types(texts, types).collect()
+    assert [(row["a.b"], row["n"], row["t"]) for row in rows] == [(1, 1.5, "a\nb"), (-2, 2.0, " c "), (None, 5.0, None)]
+
+
+def test_population_from_its_own_file(spark, scratch):
+    # Made-up countries under the headings of the delivered file.
+    heading = "Country (or dependency),Population (2020),Yearly Change,Net Change,Density,Land Area,Migrants (net),Fert. Rate,Med. Age,Urban Pop %,World Share\n"
+    put(scratch, "1.csv", heading + "Côte d'Aland,1439323776,0.39 %,5,153,9388211,,N.A.,38,61 %,18.47 %\n")
+    assert [tuple(row) for row in read_population(spark, scratch, fmt="csv").collect()] == [("Côte d'Aland", 1439323776)]
+    assert tuple(read_population_table(spark, scratch, fmt="csv").first())[5:9] == (9388211, None, "N.A.", "38")
+
+
 def day_rows(day: int, loaded: int, **counts: int) -> str:
     """One row a country for a day of January 2020, loaded on another."""
     return "".join(f",{c},1/{day}/20,{n},0,0,{loaded},2020-02-{loaded:02d}T00:00:00Z\n" for c, n in counts.items())
