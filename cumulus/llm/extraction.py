@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,10 +20,17 @@ from pyspark.sql import functions as F
 
 from cumulus.llm.texts import slices
 
+#: Containers and marked elements deeper than this count as part of the one around them.
+DEEPEST = 60
 #: A container must keep this share of its parent's text to be preferred to it.
 KEPT_SHARE = 0.8
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<([/!?]?)([a-zA-Z][^\s/>]*)?((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A tag begins with a letter, slash or mark right after the bracket; any other bracket
+# is text.  Quotes only count after an equals sign.  A tag that never ends takes the
+# rest of the page, so that each character is read once.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(?=[a-zA-Z/!?])([/!?]?)([a-zA-Z][^\s/>]*+)?+((?:[^>=]|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""", re.S
+)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements whose content is no text, never the article's text, or ends at once.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "xmp"}
@@ -40,12 +48,14 @@ _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 #: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 _OTHER_PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|overlay|menu|nav\w*|breadcrumbs?"
-    r"|pagination|pager|side-?bar|footer|masthead|site-?header|comments?|comment-?list|respon[ds]\w*|repl(?:y|ies)|disqus|share|sharing|social"
+    r"|pagination|pager|side-?bar|footer|masthead|site-?header|comments?|comment-?list|discussion|feedback|user-feedback|reactions?|guest-?book|respon[ds]\w*|repl(?:y|ies)|disqus|share|sharing|social"
     r"|related|recommend\w*|subscribe|newsletter|signup|login|search|widget|toolbar|skip-?link|hidden|complementary|contentinfo)(?=$|[\s_\d-])",
     re.I,
 )
 #: Ids of sections that are no part of the article around them.
 _COMMENTS = re.compile(r"comments?|respond|replies|disqus\w*", re.I)
+# Names of a paragraph that mark it as no part of the article; others tell its topic.
+_NO_PARAGRAPH = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|hidden|subscribe|newsletter|breadcrumbs?|share|sharing)(?=$|[\s_-])", re.I)
 #: Left-out parts that lie around an article rather than in it.
 _AROUND = re.compile(
     r"(?:^|[\s_-])(?:menu|nav\w*|side-?bar|footer|masthead|site-?header|comments?|comment-?list|respond|disqus|complementary|contentinfo)(?=$|[\s_\d-])", re.I
@@ -72,6 +82,8 @@ def _marked(tag: str, names: dict[str, str], inside: bool) -> bool:
     """Whether an element's names mark it as no part of the article; ids of headings and sections tell their topic."""
     if tag in ("html", "body", "article", "main"):
         return False
+    if tag == "p" and inside:
+        return any(_NO_PARAGRAPH.search(x) for x in names.values())
     if tag in _HEADINGS or (tag == "section" and inside):
         if tag == "section" and _COMMENTS.fullmatch(names.get("id", "")):
             return True
@@ -103,6 +115,7 @@ def page_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     within: list[int] = []  # marked elements around this place
     marks = 0
+    opened: Counter[str] = Counter()
     borders: list[tuple[tuple[str, ...], int]] = []
     mains: list[tuple[int, ...]] = []
     articles: list[tuple[int, ...]] = []
@@ -120,6 +133,7 @@ def page_blocks(page: str) -> list[Block]:
     def pop() -> None:
         nonlocal out, links
         tag, left_out, container, marked = stack.pop()
+        opened[tag] -= 1
         out -= left_out
         links -= tag == "a"
         if marked:
@@ -144,7 +158,7 @@ def page_blocks(page: str) -> list[Block]:
         if tag not in _INLINE:
             flush()
         if closing:
-            if any(tag == x[0] for x in reversed(stack)):
+            if opened[tag]:
                 while stack[-1][0] != tag:
                     pop()
                 pop()
@@ -160,21 +174,22 @@ def page_blocks(page: str) -> list[Block]:
         while stack and stack[-1][0] in _ENDS.get(tag, ()):
             pop()
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(found[3])} if found[3] else {}
-        inside = any(x[0] in ("article", "main") for x in stack)
+        inside = bool(opened["article"] or opened["main"])
         left_out = tag in _ASIDE or (tag == "header" and not inside)
-        marked = not left_out and (tag in _FORMS or _marked(tag, names, inside))
+        marked = not left_out and len(within) < DEEPEST and (tag in _FORMS or _marked(tag, names, inside))
         if marked and tag in _INLINE:
             left_out, marked = True, False
         if not out and (tag == "main" or names.get("role", "").lower() == "main"):
             mains.append(tuple(within))
-        if not out and tag == "article" and not any(x[0] == "article" for x in stack) and not any(_OTHER_PARTS.search(x) for x in names.values()):
+        if not out and tag == "article" and not opened["article"] and not any(_OTHER_PARTS.search(x) for x in names.values()):
             articles.append(tuple(within))
         if not out and (tag in ("nav", "footer", "aside", "menu", "header") and left_out or marked and any(_AROUND.search(x) for x in names.values())):
             borders.append((tuple(path), marks + 1 if marked else 0))
-        container = tag in _CONTAINERS
+        container = tag in _CONTAINERS and len(path) < DEEPEST
         if container:
             path.append(_general(tag, names))
         stack.append((tag, left_out, container, marked))
+        opened[tag] += 1
         if marked:
             marks += 1
             within.append(marks)

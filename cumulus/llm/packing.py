@@ -25,8 +25,6 @@ from cumulus.sources.storage import run_folder
 
 #: Pieces numbered together by one window.
 BLOCK_ROWS = 50_000
-#: Patterns fitted at most, taken evenly from all; what they leave is packed by best fit.
-MOST_PATTERNS = 60_000
 
 
 class Run(NamedTuple):
@@ -93,8 +91,7 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
     held = (2 * a > capacity) & (c >= b) & (c > 0)
     a, b, c = a[held], b[held], c[held]
     held = histogram[c] > 0
-    patterns = np.stack([a[held], c[held], b[held]], axis=1)
-    return patterns[:: -(-len(patterns) // MOST_PATTERNS) or 1]
+    return np.stack([a[held], c[held], b[held]], axis=1)
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = 300) -> np.ndarray:
@@ -149,7 +146,20 @@ def whole_repeats(patterns: np.ndarray, fitted: np.ndarray, histogram: np.ndarra
 
 
 def plan_runs(histogram: np.ndarray) -> list[Run]:
-    """Place every piece of the histogram in as few sequences as we can."""
+    """Place every piece of the histogram in as few sequences as we can.
+
+    Patterns leave no room but can use up the short pieces that best fit needs, so
+    the plan without them is made too, and the shorter one counts.
+    """
+    patterns = full_patterns(histogram)
+    repeats = whole_repeats(patterns, fit_repeats(patterns, histogram), histogram)
+    used = repeats > 0
+    plans = [fill_sequences(histogram, patterns[used], repeats[used]), fill_sequences(histogram, patterns[:0], repeats[:0])]
+    return min(plans, key=lambda plan: plan[1])[0]
+
+
+def fill_sequences(histogram: np.ndarray, patterns: np.ndarray, repeats: np.ndarray) -> tuple[list[Run], int]:
+    """Lay out the repeated patterns, then all other pieces by best fit; also counts the sequences."""
     capacity = len(histogram) - 1
     used = np.zeros(capacity + 1, np.int64)
     runs: list[Run] = []
@@ -162,14 +172,12 @@ def plan_runs(histogram: np.ndarray) -> list[Run]:
     if histogram[capacity]:
         place(capacity, int(histogram[capacity]), 0, 0)
         sequences = int(histogram[capacity])
-    patterns = full_patterns(histogram)
-    repeats = whole_repeats(patterns, fit_repeats(patterns, histogram), histogram)
-    for i in np.flatnonzero(repeats):
+    for pattern, count in zip(patterns, repeats.tolist(), strict=True):
         offset = 0
-        for length in patterns[i][patterns[i] > 0].tolist():
-            place(length, int(repeats[i]), sequences, offset)
+        for length in pattern[pattern > 0].tolist():
+            place(length, count, sequences, offset)
             offset += length
-        sequences += int(repeats[i])
+        sequences += count
 
     # Best fit, longest first: each goes where the least room is left over.
     open_runs: dict[int, list[tuple[int, int]]] = {}
@@ -196,7 +204,7 @@ def plan_runs(histogram: np.ndarray) -> list[Run]:
                     open_runs[room - length] = []
                     insort(rooms, room - length)
                 open_runs[room - length].append((sequence, taken))
-    return runs
+    return runs, sequences
 
 
 def pack_documents(

@@ -166,10 +166,9 @@ def fit_toxicity(sample: DataFrame) -> Linear:
             found, counts = np.unique(keys[new], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "n"])
 
-    # Words that half of the toxic documents have tell little about the label.
     common = (
         sample.where("label > 0").mapInArrow(distinct, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        .where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("n") <= max(toxic // 2, LEAST_DOCUMENTS)))
+        .where(F.col("n") >= LEAST_DOCUMENTS)
         .orderBy(F.desc("n"), "key").limit(40 * FEATURES).collect()
     )
     lexicon = {kind: word_hashes(words) for kind, words in LEXICON.items()}
