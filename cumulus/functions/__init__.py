@@ -8,7 +8,6 @@ from cumulus.functions.dates import (
     utc_date,
 )
 from cumulus.functions.numeric import (
-    change,
     clamp_min,
     log10_positive,
     rate,
@@ -28,7 +27,6 @@ __all__ = [
     "calendar_week",
     "calendar_weekday",
     "calendar_year",
-    "change",
     "clamp_min",
     "log10_positive",
     "matches_any",

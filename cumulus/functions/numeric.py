@@ -63,11 +63,6 @@ def log10_positive(c: Column | str) -> Column:
     return F.when(x > 0, F.log10(x.cast("double")))
 
 
-def change(now: Column | str, before: Column | str) -> Column:
-    """Absolute change ``now - before``."""
-    return _col(now) - _col(before)
-
-
 def to_long(c: Column | str) -> Column:
     """Number text to ``bigint``, exactly; ``'12.0'`` gives 12 and other text null."""
     x = _col(c)

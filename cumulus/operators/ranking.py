@@ -10,12 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort(df: DataFrame, column: str, ascending: bool = True) -> DataFrame:
-    """Sort on one key with missing values last."""
-    c = F.col(column)
-    return df.orderBy(c.asc_nulls_last() if ascending else c.desc_nulls_last())
-
-
 def _order(metric: str, tiebreak: Sequence[str]) -> list[Column]:
     return [F.col(metric).desc_nulls_last()] + [F.col(t).asc() for t in tiebreak]
 

@@ -15,10 +15,7 @@ from cumulus.functions.dates import _safe_date, parse_report_date, utc_date
 from cumulus.functions.text import normalize_name, parse_decimal_text, parse_integer_text, parse_percent_text
 from cumulus.operators.aggregation import sum_by
 from cumulus.operators.timeseries import latest_date
-
-FEED_KEY = ["province", "country", "date"]
-VERSION_ORDER = ["loaded_at", "batch_id", "confirmed", "deaths", "recovered"]
-LATEST_COLUMNS = ["province", "country", "date", "confirmed", "deaths", "recovered", "batch_id", "loaded_at"]
+from cumulus.sources.tables import FEED_KEY
 
 # Minimum days between report date and arrival for a row to count as late.
 LATE_AFTER_DAYS = 2

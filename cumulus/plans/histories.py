@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.cleaning import replace_values
 from cumulus.operators.timeseries import latest_date
-from cumulus.plans.feed_quality import VERSION_ORDER, valid_feed_rows
+from cumulus.plans.feed_quality import valid_feed_rows
 from cumulus.plans.reports import is_ship
 from cumulus.plans.rules import COUNTRY_ALIASES
+from cumulus.sources.tables import VERSION_ORDER
 
 #: Shortest phase of an outbreak, in weeks, and what each phase costs beside its errors.
 PHASE_WEEKS = 4

@@ -16,9 +16,10 @@ from cumulus.operators.clustering import group_vectors
 from cumulus.operators.lookup import enrich
 from cumulus.operators.spatial import sums_within
 from cumulus.operators.timeseries import increments, latest_date
-from cumulus.plans.feed_quality import VERSION_ORDER, valid_feed_rows
+from cumulus.plans.feed_quality import valid_feed_rows
 from cumulus.plans.reports import clean_cases, is_ship
 from cumulus.plans.rules import POPULATION_OVERRIDES
+from cumulus.sources.tables import VERSION_ORDER
 
 NEAR_KM = 500.0
 #: Confirmed cases above which a country's outbreak counts as begun.
