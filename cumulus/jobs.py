@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cumulus.functions.dates import parse_report_date
-from cumulus.plans import exports, feed_quality, histories, outbreaks, reports
+from cumulus.plans import early_warning, exports, feed_quality, histories, outbreaks, reports
+from cumulus.plans.name_matching import population_name_matches as name_matches
 from cumulus.plans.questions import MONTHLY_LEADERS
 from cumulus.plans.suite import build_report_suite, query_reports
 from cumulus.sources.readers import (
@@ -269,6 +270,18 @@ def case_change_points(spark: SparkSession, d: str) -> DataFrame:
     return histories.case_change_points(repaired_case_history(spark, d))
 
 
+def country_reproduction(spark: SparkSession, d: str) -> DataFrame:
+    return early_warning.country_reproduction(repaired_case_history(spark, d))
+
+
+def region_surge_warning(spark: SparkSession, d: str) -> DataFrame:
+    return early_warning.region_surge_warning(repaired_case_history(spark, d))
+
+
+def population_name_matches(spark: SparkSession, d: str) -> DataFrame:
+    return name_matches(_clean(spark, d), _population(spark, d))
+
+
 def sql_over_reports(spark: SparkSession, d: str, question: str = MONTHLY_LEADERS) -> DataFrame:
     """Answer a SELECT over the report datasets; by default, which country led each month."""
     return query_reports(spark, table_path(d, "case_feed"), table_path(d, "population"), question)
@@ -305,6 +318,15 @@ def delivery_reconciliation(spark: SparkSession, d: str) -> DataFrame:
     return feed_quality.delivery_reconciliation(_batches(spark, d), _feed(spark, d))
 
 
+def withdraw_bad_deliveries(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Take miscounted files out of the latest-version table; return what changed."""
+    from cumulus.plans.withdrawals import miscounted_files, withdraw_files
+
+    rows = feed_quality.valid_feed_rows(_feed(spark, d))
+    _, changes = withdraw_files(feed_upsert_latest(spark, d), rows, miscounted_files(delivery_reconciliation(spark, d)), out_dir or run_folder(spark, "withdrawals"))
+    return changes
+
+
 def publisher_timeliness(spark: SparkSession, d: str) -> DataFrame:
     return feed_quality.publisher_timeliness(_batches(spark, d))
 

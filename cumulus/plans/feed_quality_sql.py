@@ -178,3 +178,17 @@ FEED_DAILY_TOTALS = (
 )
 
 CHART_RECORDS_ROUNDTRIP = FEED_STATUS_LONG
+
+WITHDRAW_BAD_DELIVERIES = f"""WITH {LATEST_VERSIONS_CTE},
+reconciled AS ({DELIVERY_RECONCILIATION}),
+bad AS (SELECT DISTINCT batch_id FROM reconciled WHERE status = 'mismatch'),
+rest AS (
+  SELECT * FROM valid WHERE batch_id NOT IN (FROM bad)
+  QUALIFY row_number() OVER (PARTITION BY province, country, date
+    ORDER BY loaded_at DESC, batch_id DESC, confirmed DESC NULLS LAST, deaths DESC NULLS LAST, recovered DESC NULLS LAST) = 1)
+SELECT o.province, o.country, o.date, o.batch_id AS withdrawn_batch_id,
+       CASE WHEN n.batch_id IS NULL THEN 'removed' ELSE 'restored' END AS action,
+       o.confirmed AS old_confirmed, o.deaths AS old_deaths,
+       n.batch_id AS new_batch_id, n.confirmed AS new_confirmed, n.deaths AS new_deaths
+FROM latest o LEFT JOIN rest n ON o.province IS NOT DISTINCT FROM n.province AND o.country = n.country AND o.date = n.date
+WHERE o.batch_id IN (FROM bad)"""

@@ -430,3 +430,17 @@ COUNTRY_RECOVERY_LAG = (
     FROM clean GROUP BY country)
 SELECT *, CAST(first_recovery_date - first_case_date AS BIGINT) AS lag_days FROM first WHERE first_case_date IS NOT NULL"""
 )
+
+_PLAIN_NAME = r"regexp_replace(replace(lower(strip_accents(country)), '&', 'and'), '[^\p{L}\p{Nd}]', '', 'g')"
+
+POPULATION_NAME_MATCHES = f"""WITH {CLEAN_CTE},
+missing AS (
+  SELECT DISTINCT country, {_PLAIN_NAME} AS plain FROM clean WHERE country NOT IN (SELECT country FROM population)),
+entries AS (SELECT country AS name, {_PLAIN_NAME} AS plain, population FROM population),
+pairs AS (
+  SELECT m.country, e.name, e.population, greatest(length(m.plain), length(e.plain)) AS longer,
+         CASE WHEN longer = 0 THEN 0 ELSE 1 - levenshtein(m.plain, e.plain) / longer END AS similarity
+  FROM missing m CROSS JOIN entries e)
+SELECT country, (row_number() OVER (PARTITION BY country ORDER BY similarity DESC, encode(name)))::INT AS rank,
+       name AS population_country, similarity, population
+FROM pairs QUALIFY rank <= 3"""

@@ -74,6 +74,8 @@ CASES = {
     "country_growth_curves": (jobs.country_growth_curves, O.COUNTRY_GROWTH_CURVES),
     "country_incidence_7d": (jobs.country_incidence_7d, O.COUNTRY_INCIDENCE),
     "region_watch_stream": (jobs.region_watch_stream, O.REGION_WATCH),
+    "population_name_matches": (jobs.population_name_matches, R.POPULATION_NAME_MATCHES),
+    "withdraw_bad_deliveries": (jobs.withdraw_bad_deliveries, Q.WITHDRAW_BAD_DELIVERIES),
     "report_suite_build": (jobs.report_suite_build, R.REPORT_SUITE_BUILD),
 }
 
