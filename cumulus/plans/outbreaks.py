@@ -19,7 +19,9 @@ from cumulus.operators.timeseries import increments, latest_date
 from cumulus.plans.feed_quality import valid_feed_rows
 from cumulus.plans.reports import clean_cases, is_ship
 from cumulus.plans.rules import POPULATION_OVERRIDES
+from cumulus.sources.storage import run_folder
 from cumulus.sources.tables import VERSION_ORDER
+from cumulus.sources.writers import write_table
 
 NEAR_KM = 500.0
 #: Confirmed cases above which a country's outbreak counts as begun.
@@ -37,14 +39,17 @@ def regional_hotspots(feed: DataFrame, km: float = NEAR_KM) -> DataFrame:
 
     ``feed`` has parsed dates and positions.  Regions without a position are left out.
     """
-    clean = clean_cases(feed, keep=["lat", "lon"])
+    clean = clean_cases(feed, keep=["lat", "lon"]).repartition("country", "province")
     daily = clean.groupBy("country", "province", "date").agg(F.sum("confirmed").alias("confirmed"), known_position("lat"), known_position("lon"))
     changed = increments(daily, ["country", "province"], "date", ["confirmed"], names=["new_confirmed"])
     week = F.col("date") > F.date_sub(latest_date(clean), 7)
     regions = changed.groupBy("country", "province").agg(
         F.coalesce(F.sum(F.when(week, F.col("new_confirmed"))), F.lit(0).cast("long")).alias("week_cases"), F.max("lat").alias("lat"), F.max("lon").alias("lon")
     )
-    regions = regions.dropna(subset=["lat", "lon"])
+    # Written once, as both the sums and the result need the regions.
+    folder = run_folder(feed.sparkSession, "regional_hotspots")
+    write_table(regions.dropna(subset=["lat", "lon"]), folder)
+    regions = feed.sparkSession.read.parquet(folder)
     counted = regions.select("lat", "lon", F.lit(1).cast("long").alias("nearby_regions"), F.col("week_cases").alias("nearby_cases"))
     near = sums_within(counted, km, ["nearby_regions", "nearby_cases"])
     return regions.join(near, ["lat", "lon"]).select("country", "province", "week_cases", "nearby_regions", "nearby_cases")

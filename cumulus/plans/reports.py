@@ -398,7 +398,8 @@ def top_regions_latest(latest: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def province_daily(clean: DataFrame) -> DataFrame:
     """Region totals per date with unclamped increments (null on first date)."""
-    totals = sum_by(clean, ["country", "province", "date"], ["confirmed", "deaths"])
+    # Brought together by region once, for the sums and for the increments.
+    totals = sum_by(clean.repartition("country", "province"), ["country", "province", "date"], ["confirmed", "deaths"])
     return increments(
         totals, ["country", "province"], "date", ["confirmed", "deaths"], names=["new_confirmed", "new_deaths"]
     )
