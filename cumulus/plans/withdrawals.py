@@ -6,10 +6,9 @@ its reports go back to the version that the table would hold had the file never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.operators.aggregation import latest_by
 from cumulus.sources.tables import FEED_KEY, LATEST_COLUMNS, VERSION_ORDER
 from cumulus.sources.writers import write_table
 
@@ -22,19 +21,23 @@ def miscounted_files(reconciliation: DataFrame) -> DataFrame:
 def restored_versions(stored: DataFrame, rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Every stored report from a withdrawn file, as ``old``, and the version to restore, as ``new``.
 
-    ``rows`` are the valid rows of all files.  Only versions of the reports concerned are
-    compared.  ``new`` is null if no other file has the report.
+    ``rows`` are the valid rows of all files.  ``new`` is null if no other file has the
+    report.  Both sides are dealt out by date and compared together, in one shuffle.
     """
-    old = stored.join(withdrawn, "batch_id", "left_semi").select(*FEED_KEY, F.struct(*LATEST_COLUMNS).alias("old"))
-    kept = rows.join(withdrawn, "batch_id", "left_anti").select(*LATEST_COLUMNS)
+    old = stored.join(withdrawn, "batch_id", "left_semi").select(*LATEST_COLUMNS, F.lit(True).alias("stored"))
+    kept = rows.join(withdrawn, "batch_id", "left_anti").select(*LATEST_COLUMNS, F.lit(False).alias("stored"))
 
-    def same_report(left: DataFrame, right: DataFrame):
-        return left["province"].eqNullSafe(right["province"]) & (left["country"] == right["country"]) & (left["date"] == right["date"])
+    def version(side: str, condition: Column) -> Column:
+        return F.max(F.when(condition, F.struct(*VERSION_ORDER))).alias(side)
 
-    keys = old.select(*FEED_KEY)
-    versions = latest_by(kept.join(keys, same_report(kept, keys), "left_semi"), FEED_KEY, VERSION_ORDER, LATEST_COLUMNS)
-    new = versions.select(*FEED_KEY, F.struct(*LATEST_COLUMNS).alias("new"))
-    return old.join(new, same_report(old, new), "left").select("old", "new")
+    sides = [version("old", F.col("stored")), version("new", ~F.col("stored"))]
+    found = old.unionByName(kept).repartition("date").groupBy(*FEED_KEY).agg(*sides).where("old IS NOT NULL")
+
+    def report(side: str) -> Column:
+        fields = F.struct(*[F.col(name if name in FEED_KEY else f"{side}.{name}").alias(name) for name in LATEST_COLUMNS])
+        return F.when(F.col(side).isNotNull(), fields).alias(side)
+
+    return found.select(report("old"), report("new"))
 
 
 def withdraw_files(stored: DataFrame, rows: DataFrame, withdrawn: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -45,11 +48,15 @@ def withdraw_files(stored: DataFrame, rows: DataFrame, withdrawn: DataFrame, out
     from the new table again changes nothing.
     """
     spark = stored.sparkSession
+    # As a table, the list has a known size, so a short one is sent to every task and no rows are shuffled for it.
+    write_table(withdrawn, f"{out_dir}/withdrawn")
+    withdrawn = spark.read.schema(withdrawn.schema).parquet(f"{out_dir}/withdrawn")
     write_table(restored_versions(stored, rows, withdrawn), f"{out_dir}/versions")
     versions = spark.read.parquet(f"{out_dir}/versions")
     left = stored.join(withdrawn, "batch_id", "left_anti").select(*LATEST_COLUMNS)
-    latest = left.unionByName(versions.where("new is not null").select("new.*"))
-    write_table(latest.hint("rebalance", "date"), f"{out_dir}/latest", ["date"])
+    # The stored files hold one date each, so only the restored reports are dealt out by date.
+    latest = left.unionByName(versions.where("new is not null").select("new.*").repartition("date"))
+    write_table(latest, f"{out_dir}/latest", ["date"])
     changes = versions.select(
         "old.province",
         "old.country",

@@ -2,12 +2,12 @@
 
 The table is Parquet partitioned by report date.  A merge only touches the
 dates present in the incoming rows: it reads those stored partitions, keeps
-the latest version per key (``max(struct)``, aggregated map-side), writes the
+the latest version per key (``max(struct)``), writes the
 merged dates to a pending table beside the target and then replaces just those
 partitions (dynamic partition overwrite).  A merge first applies a complete
 pending table that an interrupted one left, so no stored row is lost.  Rows are
-rebalanced on the date before writing, so adaptive execution splits large dates
-and packs small ones into files of the advisory size.  Re-merging the same rows
+dealt out by their date once; their versions are compared there and written from
+there, so that nothing is shuffled a second time.  Re-merging the same rows
 changes nothing, so a retried micro-batch is harmless.
 """
 
@@ -79,8 +79,7 @@ class LatestVersionTable:
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         (
-            rows.hint("rebalance", self.partition)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", mode)
             .partitionBy(self.partition)
             .parquet(path)
@@ -98,6 +97,10 @@ class LatestVersionTable:
                 self._write(pending, self.path, "dynamic")
                 self._write(self.spark.createDataFrame([], self.schema).select(*self.columns), self.pending, "static")
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The latest version of each key, with all rows of a date in one partition."""
+        return latest_by(rows.select(*self.columns).repartition(self.partition), self.key, self.order, self.columns)
+
     def merge(self, rows: DataFrame) -> list[_dt.date]:
         """Merge feed rows (date parsed, never null) and return the touched dates.
 
@@ -110,9 +113,8 @@ class LatestVersionTable:
             return []
         if self.exists():
             stored = self.read_dates(dates)
-            merged = latest_by(stored.unionByName(rows.select(*self.columns)), self.key, self.order, self.columns)
-            self._write(merged, self.pending, "static")
+            self._write(self._latest(stored.unionByName(rows.select(*self.columns))), self.pending, "static")
             self.apply_pending()
         else:
-            self._write(latest_by(rows.select(*self.columns), self.key, self.order, self.columns), self.path, "dynamic")
+            self._write(self._latest(rows), self.path, "dynamic")
         return dates

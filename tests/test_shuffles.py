@@ -25,6 +25,22 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_versions_are_compared_after_one_shuffle(spark, feed, scratch):
+    rows = feed_quality.valid_feed_rows(feed)
+    table = LatestVersionTable(spark, f"{scratch}/latest")
+    written = []
+    table._write = lambda rows, path, mode: written.append(plan(rows))
+    table.merge(rows)
+    assert written[0].count("Exchange") == 1 and written[0].index("SortAggregate") < written[0].index("Exchange")
+    assert "SortAggregate" not in written[0][written[0].index("Exchange") :]
+
+
+def test_withdrawn_files_are_joined_by_their_ids_alone(spark, feed):
+    rows = feed_quality.valid_feed_rows(feed).select(*LATEST_COLUMNS)
+    found = withdrawals.restored_versions(rows, rows, spark.createDataFrame([(1,)], "batch_id long"))
+    assert plan(found).count("Join") == 2
+
+
 def test_hotspots_read_the_feed_once(feed):
     found = outbreaks.regional_hotspots(feed.withColumn("date", F.col("date").cast("date")))
     assert found.count() == 5 and not any("/feed/" in name for name in found.inputFiles())
