@@ -63,18 +63,22 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     return feed.select("*", parsed.alias("report_date"), quarantine_reason(parsed).alias("reason"))
 
 
-def write_validated(classified: DataFrame, path: str) -> tuple[str, str]:
+def write_validated(classified: DataFrame, path: str, by_date: bool = True) -> tuple[str, str]:
     """Write accepted and quarantined rows in one pass over the feed.
 
     Rows land under ``outcome=accepted`` (partitioned by ``report_date``) or
-    ``outcome=quarantined``; each row is written exactly once.  Returns the
-    two table folders.
+    ``outcome=quarantined``; each row is written exactly once.  Without
+    ``by_date``, ``report_date`` is a plain column and no row is shuffled.
+    Returns the two table folders.
     """
     out = classified.select(
         "*",
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined")).alias("outcome"),
     )
-    out.hint("rebalance", "outcome", "report_date").write.mode("overwrite").partitionBy("outcome", "report_date").parquet(path)
+    if by_date:
+        out.hint("rebalance", "outcome", "report_date").write.mode("overwrite").partitionBy("outcome", "report_date").parquet(path)
+    else:
+        out.write.mode("overwrite").partitionBy("outcome").parquet(path)
     return f"{path}/outcome=accepted", f"{path}/outcome=quarantined"
 
 

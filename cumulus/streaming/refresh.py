@@ -38,7 +38,7 @@ class FeedRefresh:
 
     def take_in(self, positions: DataFrame, batch: int) -> None:
         """Validate the records of some files and merge the accepted rows."""
-        accepted, _ = write_validated(classify_feed(case_rows(positions)), f"{self.root}/intake/batch={batch}")
+        accepted, _ = write_validated(classify_feed(case_rows(positions)), f"{self.root}/intake/batch={batch}", by_date=False)
         rows = read_or_empty(self.spark, accepted, f"{_columns()}, report_date date")
         self.latest.merge(rows.withColumn("date", F.col("report_date")))
 
