@@ -66,4 +66,6 @@ def log10_positive(c: Column | str) -> Column:
 def to_long(c: Column | str) -> Column:
     """Number text to ``bigint``, exactly; ``'12.0'`` gives 12 and other text null."""
     x = _col(c)
-    return F.coalesce(x.try_cast("long"), x.try_cast("decimal(38,10)").try_cast("long"))
+    # A failed cast costs far more than a look for the point that makes it fail.
+    whole = F.when(~F.contains(x, F.lit(".")), x.try_cast("long"))
+    return F.coalesce(whole, x.try_cast("decimal(38,10)").try_cast("long"))
