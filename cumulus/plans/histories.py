@@ -102,20 +102,18 @@ def best_phases(y: np.ndarray, shortest: int = PHASE_WEEKS, cost: float = PHASE_
     n = len(y)
     x = np.arange(n)
     sums = np.cumsum(np.insert(np.stack([x, y, x * x, y * y, x * y]), 0, 0, axis=1), axis=1)
-    best: list[tuple[float, list[int]] | None] = [(0.0, [])] + [None] * n
+    costs = np.append(0.0, np.full(n, np.inf))
+    best: list[list[int]] = [[] for _ in range(n + 1)]
     for end in range(shortest, n + 1):
         first = np.arange(0, end - shortest + 1)
         length = end - first
         sx, sy, sxx, syy, sxy = sums[:, end, None] - sums[:, first]
         errors = syy - sy**2 / length - (sxy - sx * sy / length) ** 2 / (sxx - sx**2 / length)
-        for start, error in zip(first.tolist(), np.maximum(errors, 0).tolist(), strict=True):
-            if (before := best[start]) is None:
-                continue
-            total, starts = before[0] + cost + error, [*before[1], start]
-            held = best[end]
-            if held is None or total < held[0] - _SAME or (total < held[0] + _SAME and (len(starts), starts) < (len(held[1]), held[1])):
-                best[end] = (total, starts)
-    return best[n][1] if best[n] else []
+        totals = costs[first] + cost + np.maximum(errors, 0)
+        equal = np.flatnonzero(totals < totals.min() + _SAME).tolist()
+        start = min(equal, key=lambda at: (len(best[at]), [*best[at], at]))
+        costs[end], best[end] = totals[start], [*best[start], start]
+    return best[n]
 
 
 def case_change_points(history: DataFrame) -> DataFrame:
