@@ -73,7 +73,8 @@ def repaired_case_history(feed: DataFrame) -> DataFrame:
     rows = rows.withColumns({"province": F.coalesce("province", F.lit("")), "country": replace_values(F.col("country"), COUNTRY_ALIASES)})
     counts = ["confirmed", "deaths"]
     latest = [F.max(F.when(F.col(c) >= 0, F.struct(*VERSION_ORDER))).getField(c) for c in counts]
-    reports = rows.groupBy("country", "province", "date").agg(*[F.coalesce(top, F.lit(-1)).alias(c) for c, top in zip(counts, latest, strict=True)])
+    # All rows of a region are brought together once, for its reports and its history.
+    reports = rows.repartition("country", "province").groupBy("country", "province", "date").agg(*[F.coalesce(top, F.lit(-1)).alias(c) for c, top in zip(counts, latest, strict=True)])
     reports = reports.select("country", "province", F.unix_date("date").alias("day"), *counts, F.unix_date(latest_date(rows)).alias("last_day"))
 
     def repair(region: pd.DataFrame) -> pd.DataFrame:
