@@ -121,7 +121,9 @@ def revision_changes(feed: DataFrame) -> DataFrame:
 def duplicate_rows_audit(feed: DataFrame) -> DataFrame:
     """Rows delivered more than once with identical values, with their count."""
     cols = feed.columns
-    return feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+    # Nearly all rows differ, so counting them before the shuffle would only fill
+    # the memory of each task with a large part of the feed.
+    return feed.repartition("country", "province", "date", "batch_id", "loaded_at").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
 
 
 def late_arrivals(feed: DataFrame, min_days: int = LATE_AFTER_DAYS) -> DataFrame:

@@ -41,6 +41,11 @@ def test_withdrawn_files_are_joined_by_their_ids_alone(spark, feed):
     assert plan(found).count("Join") == 2
 
 
+def test_repeats_are_counted_after_the_shuffle(feed):
+    found = plan(feed_quality.duplicate_rows_audit(feed.unionByName(feed)))
+    assert found.count("Exchange") == 1 and "HashAggregate" not in found[found.index("Exchange") :]
+
+
 def test_hotspots_read_the_feed_once(feed):
     found = outbreaks.regional_hotspots(feed.withColumn("date", F.col("date").cast("date")))
     assert found.count() == 5 and not any("/feed/" in name for name in found.inputFiles())
